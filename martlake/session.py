@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,7 +40,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        # A single-machine session may work in a private folder of its own.
+        root = tempfile.mkdtemp(prefix="martlake-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
