@@ -46,15 +46,17 @@ def first_new_days(valid: DataFrame) -> DataFrame:
             .agg(F.min(_day_ms()).alias("_first_new_day")))
 
 
-def repair_is_new(valid: DataFrame) -> DataFrame:
+def repair_is_new(valid: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Replace ``common.is_new`` by the repaired flag.
 
     Only records claiming '1' can change, so only they are shuffled by device
     to meet the device's first claimed day; the rest pass through unshuffled.
+    ``firsts`` (``_mid``, ``_first_new_day``) defaults to the days found in
+    ``valid`` itself.
     """
     claims = valid.where(F.col("common.is_new") == "1")
     others = valid.where(~F.col("common.is_new").eqNullSafe("1"))
-    firsts = first_new_days(valid)
+    firsts = first_new_days(valid) if firsts is None else firsts
     fixed = (claims.join(firsts, F.col("common.mid") == F.col("_mid"), "left")
              .withColumn("common", F.col("common").withField(
                  "is_new", F.when(_day_ms() != F.col("_first_new_day"), F.lit("0"))

@@ -24,7 +24,7 @@ class VersionedTable:
 
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("version string, path string").parquet(self.log_path)
+            return self.spark.read.schema("version string, path string, batch_id long").parquet(self.log_path)
         except Exception as exc:  # a table with no version yet has no log folder
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
@@ -41,13 +41,20 @@ class VersionedTable:
         path = self.current_path()
         return None if path is None else self.spark.read.parquet(path)
 
-    def publish(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
+    def has_batch(self, batch_id: int) -> bool:
+        """True when a version made from micro-batch ``batch_id`` is published."""
+        log = self._log()
+        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def publish(self, df: DataFrame, partition_by: list[str] | None = None,
+                batch_id: int | None = None) -> str:
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.base}/data/version={version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        entry = self.spark.createDataFrame([(version, path)], "version string, path string")
+        entry = self.spark.createDataFrame([(version, path, batch_id)],
+                                           "version string, path string, batch_id long")
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return path
