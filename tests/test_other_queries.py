@@ -1,5 +1,7 @@
 """Queries without reference SQL: approximations, vocabulary segmentation, merges, plans."""
 
+import contextlib
+import io
 import os
 import re
 
@@ -104,7 +106,10 @@ def test_order_state_merge_is_idempotent(spark, scratch):
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
 
 
 def test_plans_have_no_cartesian_products_and_push_filters(spark):
