@@ -119,7 +119,7 @@ def test_plans_have_no_cartesian_products_and_push_filters(spark):
         plan = _plan(getattr(jobs, name)(spark, root))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
     plan = _plan(jobs.order_detail_fact(spark, root))
-    assert "PushedFilters: [IsNotNull(data), IsNotNull(database)" in plan
+    assert "EqualTo(database,shop), EqualTo(table,order_detail), EqualTo(type,insert)]" in plan
     # Inserts carry no previous values, so the scan does not read them.
     assert "ReadSchema: struct<database:string,table:string,type:string,ts:bigint,data:map<string,string>,seq:bigint>" in plan
     assert "BatchEvalPython" not in _plan(jobs.traffic_window(spark, root))
