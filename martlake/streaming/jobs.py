@@ -182,3 +182,41 @@ def stream_user_register_window(spark, root) -> DataFrame:
     routed = batch_facts.route(_changes(spark, root), rules)
     df = summaries.register_window_stream(routed)
     return _summary(spark, df, base, ["stt", "edt", "cur_date", "register_ct"])
+
+
+def stream_order_users_window(spark, root) -> DataFrame:
+    base = _run(spark, "stream_order_users_window")
+    details = _details_stream(spark, _detail_folder(spark, root, base))
+    df = summaries.first_time_users_stream(details, "user_id", "order_unique_user_count", "order_new_user_count")
+    return _summary(spark, df, base, ["stt", "edt", "cur_date", "order_unique_user_count", "order_new_user_count"])
+
+
+def stream_payment_users_window(spark, root) -> DataFrame:
+    base = _run(spark, "stream_payment_users_window")
+    details = _details_stream(spark, _detail_folder(spark, root, base))
+    paid = facts.payment_success_stream(_changes(spark, root), details, _store(spark, root), upper=PAYMENT_UPPER)
+    run_to_files(paid, f"{base}/payments", f"{base}/ck_payments")
+    payments = folder_stream(spark, f"{base}/payments", spark.read.parquet(f"{base}/payments").schema)
+    df = summaries.first_time_users_stream(payments, "user_id", "payment_suc_unique_user_count",
+                                           "payment_suc_new_user_count")
+    return _summary(spark, df, base, ["stt", "edt", "cur_date", "payment_suc_unique_user_count",
+                                      "payment_suc_new_user_count"])
+
+
+def stream_cart_add_uu_window(spark, root) -> DataFrame:
+    base = _run(spark, "stream_cart_add_uu_window")
+    facts.cart_add_stream(_changes(spark, root), f"{base}/adds", f"{base}/ck_adds")
+    adds = folder_stream(spark, f"{base}/adds", spark.read.parquet(f"{base}/adds").schema)
+    return _summary(spark, summaries.cart_add_uu_stream(adds), base, ["stt", "edt", "cur_date", "cart_add_uu_ct"])
+
+
+def stream_user_login_window(spark, root) -> DataFrame:
+    base = _run(spark, "stream_user_login_window")
+    df = summaries.user_login_stream(table_stream(spark, root, "app_log"))
+    return _summary(spark, df, base, ["stt", "edt", "cur_date", "back_ct", "uu_ct"])
+
+
+def stream_home_detail_uv_window(spark, root) -> DataFrame:
+    base = _run(spark, "stream_home_detail_uv_window")
+    df = summaries.home_detail_uv_stream(table_stream(spark, root, "app_log"))
+    return _summary(spark, df, base, ["stt", "edt", "cur_date", "home_uv_ct", "good_detail_uv_ct"])

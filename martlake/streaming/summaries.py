@@ -75,3 +75,60 @@ def register_window_stream(routed: DataFrame, size: str = "5 seconds", delay: st
             .withColumn("et", text_time(F.col("data")["create_time"])).where(F.col("et").isNotNull())
             .withWatermark("et", delay).dropDuplicatesWithinWatermark(["seq"]))
     return _closed(rows, "et", None, size, [], [F.count(F.lit(1)).alias("register_ct")])
+
+
+# ---- daily-first counts (lifetime per-key state) -------------------------
+
+def _flag_counts(flags: DataFrame, size: str, measures) -> DataFrame:
+    return _closed(flags, "et", None, size, [], measures)
+
+
+def first_time_users_stream(rows: DataFrame, key: str, unique_name: str, new_name: str,
+                            size: str = "5 seconds", delay: str = "5 seconds") -> DataFrame:
+    """Daily unique users and first-time users per closed window, from rows with ``user_id``-like key and ts seconds."""
+    from .firsts import daily_firsts
+    # Facts carry no arrival position; rows tied in time fall in the same window anyway.
+    if "seq" not in rows.columns:
+        rows = rows.withColumn("seq", F.lit(0).cast("bigint"))
+    prepared = (rows.where(F.col(key).isNotNull()).withColumn("et", seconds_time("ts"))
+                .withColumn("tag", F.lit(None).cast("string")).withWatermark("et", delay))
+    flags = daily_firsts(prepared, [key])
+    return _flag_counts(flags, size, [F.count(F.lit(1)).alias(unique_name),
+                                      F.count(F.when(F.col("is_new"), 1)).alias(new_name)])
+
+
+def cart_add_uu_stream(additions: DataFrame, size: str = "5 seconds", delay: str = "5 seconds") -> DataFrame:
+    from .firsts import daily_firsts
+    prepared = (additions.where(F.col("user_id").isNotNull()).withColumn("et", seconds_time("ts"))
+                .withColumn("tag", F.lit(None).cast("string")).withWatermark("et", delay))
+    return _flag_counts(daily_firsts(prepared, ["user_id"]), size, [F.count(F.lit(1)).alias("cart_add_uu_ct")])
+
+
+def _valid_pages(log: DataFrame, delay: str) -> DataFrame:
+    pages = log.where(logs.is_valid() & F.col("start").isNull() & F.col("page").isNotNull())
+    return pages.withColumn("et", millis_time("ts")).withWatermark("et", delay)
+
+
+def user_login_stream(log: DataFrame, size: str = "5 seconds", delay: str = "5 seconds",
+                      idle_days: int = 7) -> DataFrame:
+    """Daily unique logged-in users and users back after ``idle_days`` idle days, per closed window."""
+    from .firsts import daily_firsts
+    logins = _valid_pages(log, delay).where(
+        F.col("common.uid").isNotNull()
+        & (F.col("page.last_page_id").isNull() | (F.col("page.last_page_id") == "login")))
+    prepared = logins.select(F.col("common.uid").alias("uid"), "et", "seq",
+                             F.lit(None).cast("string").alias("tag"))
+    flags = daily_firsts(prepared, ["uid"])
+    return _flag_counts(flags, size, [F.count(F.when(F.col("gap_days") > idle_days, 1)).alias("back_ct"),
+                                      F.count(F.lit(1)).alias("uu_ct")])
+
+
+def home_detail_uv_stream(log: DataFrame, size: str = "5 seconds", delay: str = "5 seconds") -> DataFrame:
+    """Daily unique devices on the home and detail pages, per closed window."""
+    from .firsts import daily_firsts
+    pages = _valid_pages(log, delay).where(F.col("page.page_id").isin("home", "good_detail"))
+    prepared = pages.select(F.col("common.mid").alias("mid"), F.col("page.page_id").alias("page_id"),
+                            "et", "seq", F.col("page.page_id").alias("tag"))
+    flags = daily_firsts(prepared, ["mid", "page_id"])
+    return _flag_counts(flags, size, [F.count(F.when(F.col("tag") == "home", 1)).alias("home_uv_ct"),
+                                      F.count(F.when(F.col("tag") == "good_detail", 1)).alias("good_detail_uv_ct")])
