@@ -61,3 +61,95 @@ def daily_firsts(rows: DataFrame, keys: list[str]) -> DataFrame:
     return (rows.select(*keys, "et", "seq", "tag").groupBy(*keys)
             .transformWithStateInPandas(processor, FLAG_SCHEMA, "Append", "None",
                                         eventTimeColumnName="et"))
+
+
+TRAFFIC_ROW = T.StructType([
+    T.StructField("mid", T.StringType()), T.StructField("sid", T.StringType()),
+    T.StructField("vc", T.StringType()), T.StructField("ch", T.StringType()),
+    T.StructField("ar", T.StringType()), T.StructField("is_new", T.StringType()),
+    T.StructField("during_time", T.LongType()), T.StructField("et", T.TimestampType()),
+    T.StructField("seq", T.LongType()), T.StructField("uv", T.BooleanType()),
+])
+SESSION_ROW = T.StructType(TRAFFIC_ROW.fields + [T.StructField("sv", T.BooleanType())])
+
+
+def _device_processor_class():
+    import pandas as pd
+    from pyspark.sql.streaming import StatefulProcessor
+
+    state_schema = T.StructType([T.StructField("first_new_day", T.LongType()),
+                                 T.StructField("last_day", T.LongType())])
+
+    class DeviceFlags(StatefulProcessor):
+        """Per device: repair ``is_new`` against the day of its first '1' claim in arrival
+        order, and flag its first page of each day."""
+
+        def init(self, handle) -> None:
+            self.state = handle.getValueState("device", state_schema)
+
+        def handleInputRows(self, key, rows, timerValues):
+            batch = pd.concat(list(rows), ignore_index=True)
+            stored = self.state.get()
+            first_new = None if stored is None or stored[0] is None else int(stored[0])
+            last = None if stored is None or stored[1] is None else int(stored[1])
+            batch["day"] = (pd.to_datetime(batch["et"]).dt.tz_localize(None).values
+                            .astype("datetime64[D]").astype("int64"))
+            if first_new is None:
+                claims = batch[batch["is_new"] == "1"]
+                if len(claims):
+                    first_new = int(claims.sort_values("seq", kind="stable")["day"].iloc[0])
+            if first_new is not None:
+                wrong = (batch["is_new"] == "1") & (batch["day"] != first_new)
+                batch.loc[wrong, "is_new"] = "0"
+            batch = batch.sort_values(["et", "seq"], kind="stable")
+            uv = []
+            for day in batch["day"]:
+                first = last is None or day > last
+                uv.append(first)
+                if first:
+                    last = int(day)
+            batch["uv"] = uv
+            self.state.update((first_new, last))
+            yield batch.drop(columns=["day"])
+
+        def close(self) -> None:
+            pass
+
+    return DeviceFlags
+
+
+def _session_processor_class():
+    import pandas as pd
+    from pyspark.sql.streaming import StatefulProcessor
+
+    state_schema = T.StructType([T.StructField("seen", T.BooleanType())])
+
+    class SessionFirst(StatefulProcessor):
+        """Per client session: flag its earliest page; a session without an id never counts."""
+
+        def init(self, handle) -> None:
+            self.seen = handle.getValueState("seen", state_schema)
+
+        def handleInputRows(self, key, rows, timerValues):
+            batch = pd.concat(list(rows), ignore_index=True).sort_values(["et", "seq"], kind="stable")
+            batch["sv"] = False
+            if key[0] is not None and not self.seen.exists():
+                batch.iloc[0, batch.columns.get_loc("sv")] = True
+                self.seen.update((True,))
+            yield batch
+
+        def close(self) -> None:
+            pass
+
+    return SessionFirst
+
+
+def traffic_flags(pages: DataFrame) -> DataFrame:
+    """Page rows with the repaired newness, a daily-visitor flag and a session-start flag."""
+    cols = [f.name for f in TRAFFIC_ROW.fields if f.name != "uv"]
+    by_device = (pages.select(*cols).groupBy("mid")
+                 .transformWithStateInPandas(_device_processor_class()(), TRAFFIC_ROW, "Append", "None",
+                                             eventTimeColumnName="et"))
+    return (by_device.groupBy("sid")
+            .transformWithStateInPandas(_session_processor_class()(), SESSION_ROW, "Append", "None",
+                                        eventTimeColumnName="et"))

@@ -220,3 +220,10 @@ def stream_home_detail_uv_window(spark, root) -> DataFrame:
     base = _run(spark, "stream_home_detail_uv_window")
     df = summaries.home_detail_uv_stream(table_stream(spark, root, "app_log"))
     return _summary(spark, df, base, ["stt", "edt", "cur_date", "home_uv_ct", "good_detail_uv_ct"])
+
+
+def stream_traffic_window(spark, root) -> DataFrame:
+    base = _run(spark, "stream_traffic_window")
+    df = summaries.traffic_window_stream(table_stream(spark, root, "app_log"))
+    return _summary(spark, df, base, ["stt", "edt", "cur_date", "vc", "ch", "ar", "is_new",
+                                      "uv_ct", "sv_ct", "pv_ct", "dur_sum"])

@@ -132,3 +132,16 @@ def home_detail_uv_stream(log: DataFrame, size: str = "5 seconds", delay: str =
     flags = daily_firsts(prepared, ["mid", "page_id"])
     return _flag_counts(flags, size, [F.count(F.when(F.col("tag") == "home", 1)).alias("home_uv_ct"),
                                       F.count(F.when(F.col("tag") == "good_detail", 1)).alias("good_detail_uv_ct")])
+
+
+def traffic_window_stream(log: DataFrame, size: str = "5 seconds", delay: str = "5 seconds") -> DataFrame:
+    """Visitors, sessions, views and time on page per version, channel, area and repaired newness."""
+    from .firsts import traffic_flags
+    pages = _valid_pages(log, delay).dropDuplicatesWithinWatermark(["seq"])
+    flat = pages.select(F.col("common.mid").alias("mid"), F.col("common.sid").alias("sid"),
+                        *[F.col(f"common.{k}").alias(k) for k in batch.TRAFFIC_KEYS],
+                        F.col("page.during_time").alias("during_time"), "et", "seq")
+    flags = traffic_flags(flat)
+    return _closed(flags, "et", None, size, batch.TRAFFIC_KEYS, [
+        F.count(F.when(F.col("uv"), 1)).alias("uv_ct"), F.count(F.when(F.col("sv"), 1)).alias("sv_ct"),
+        F.count(F.lit(1)).alias("pv_ct"), F.sum(F.coalesce("during_time", F.lit(0).cast("bigint"))).alias("dur_sum")])
