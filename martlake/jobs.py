@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import rules as rule_ops
+from .session import stage
 from .operators.lookup import sku_dim_flat as _sku_dim_flat
 from .plans import approx, dims, facts, logs, reports, state, summaries
 from .sources import topics
@@ -183,7 +184,9 @@ def total_amount_report(spark, root, day: str = REPORT_DAY) -> DataFrame:
 
 def trade_stats_report(spark, root, day: str = REPORT_DAY) -> DataFrame:
     t = _in(spark, root)
-    return reports.trade_stats_report(_province_window(t), _order_users(t), _refund_window(t), day)
+    details = stage(_details(t), "order_detail_fact")
+    return reports.trade_stats_report(summaries.province_order_window(details, t.dim_store),
+                                      summaries.order_users_window(details), _refund_window(t), day)
 
 
 def province_order_count_report(spark, root) -> DataFrame:
@@ -260,7 +263,7 @@ def keyword_window(spark, root) -> DataFrame:
 
 
 def _traffic(t: Inputs) -> DataFrame:
-    return summaries.traffic_window(_pages(t))
+    return summaries.traffic_window(stage(_pages(t), "pages"))
 
 
 def traffic_window(spark, root) -> DataFrame:
@@ -297,4 +300,5 @@ def channel_dur_per_session_report(spark, root, day: str = REPORT_DAY) -> DataFr
 
 def channel_bounce_rate_report(spark, root, day: str = REPORT_DAY) -> DataFrame:
     t = _in(spark, root)
-    return reports.channel_bounce_rate_report(_traffic(t), logs.session_page_counts(t.app_log), day)
+    pages = stage(_pages(t), "pages")
+    return reports.channel_bounce_rate_report(summaries.traffic_window(pages), logs.session_counts(pages), day)

@@ -40,7 +40,11 @@ def _day_ms(ts: str = "ts") -> F.Column:
 
 
 def first_new_days(valid: DataFrame) -> DataFrame:
-    """Per device, the first day it claimed to be new."""
+    """Per device, the first day it claimed to be new.
+
+    A minimum does not change with redelivered copies, so this may run on
+    records before deduplication and needs no shuffle of whole records.
+    """
     return (valid.where(F.col("common.is_new") == "1")
             .groupBy(F.col("common.mid").alias("_mid"))
             .agg(F.min(_day_ms()).alias("_first_new_day")))
@@ -70,7 +74,7 @@ def is_new_repair(log: DataFrame) -> DataFrame:
     valid = valid_records(log).select("seq", "ts", "common")
     claims = valid.where(F.col("common.is_new") == "1")
     others = valid.where(~F.col("common.is_new").eqNullSafe("1"))
-    firsts = first_new_days(valid)
+    firsts = first_new_days(log.where(is_valid()))
     fixed = (claims.join(firsts, F.col("common.mid") == F.col("_mid"), "left")
              .select("seq", F.col("common.mid").alias("mid"), "ts",
                      F.col("common.is_new").alias("is_new"),
@@ -84,7 +88,7 @@ def is_new_repair(log: DataFrame) -> DataFrame:
 
 def repaired_records(log: DataFrame) -> DataFrame:
     """Valid records with the repaired flag: the input of every split output."""
-    return repair_is_new(valid_records(log))
+    return repair_is_new(valid_records(log), first_new_days(log.where(is_valid())))
 
 
 def page_output(repaired: DataFrame) -> DataFrame:
@@ -158,8 +162,13 @@ def pages_valid(log: DataFrame) -> DataFrame:
 
 def session_page_counts(log: DataFrame) -> DataFrame:
     """Page views per client session; a session of one page is a bounce."""
-    pages = pages_valid(log.select("common", "page", "start", "ts", "seq")).where(
-        F.col("common.sid").isNotNull())
+    return session_counts(pages_valid(log.select("common", "page", "start", "ts", "seq")))
+
+
+def session_counts(pages: DataFrame) -> DataFrame:
+    """Per session, from page records once per seq: channel, version and area of its
+    earliest page, first and last ts, page count and whether it bounced."""
+    pages = pages.where(F.col("common.sid").isNotNull())
     first = F.min(F.struct("ts", "seq", F.col("common.ch").alias("ch"),
                            F.col("common.vc").alias("vc"), F.col("common.ar").alias("ar")))
     return (pages.groupBy(F.col("common.sid").alias("sid"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC event time, ANSI casts, adaptive execution
 # with runtime skew splitting and size-checked broadcast conversion.
@@ -51,3 +51,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the checkpoint root and read it back.
+
+    Used where one derived layer feeds several branches of a job: every
+    branch then scans the stored layer (pruned to its columns) instead of
+    recomputing its shuffles, and the layer survives the loss of executors.
+    """
+    spark = df.sparkSession
+    path = f"{run_folder(spark, job)}/{job}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
