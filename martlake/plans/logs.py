@@ -179,25 +179,25 @@ def session_counts(pages: DataFrame) -> DataFrame:
 
 
 def late_log_rows(log: DataFrame, window_ms: int = 5000, delay_ms: int = 5000,
-                  partitions: int | None = None) -> DataFrame:
+                  bucket_width: int = 1_000_000) -> DataFrame:
     """Page records a tumbling window with this watermark delay would drop as late.
 
     The watermark seen by a record is the largest ts among records of smaller
-    seq, minus the delay. It is a prefix maximum in seq order, computed in
-    parallel: records are range-partitioned by seq, each partition takes a
-    running maximum, and the maxima of all earlier partitions (one number per
-    partition) are added from a small table.
+    seq, minus the delay: a prefix maximum in seq order, computed in
+    parallel. Records fall into fixed-width seq buckets; each bucket takes a
+    running maximum in seq order, and the maxima of all earlier buckets (one
+    number per bucket) come from a small table ordered by bucket.
     """
-    pages = log.where(is_valid() & F.col("start").isNull() & F.col("page").isNotNull()).select("seq", "ts")
-    n = partitions or int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (pages.repartitionByRange(n, "seq").dropDuplicates(["seq"])
-              .withColumn("part", F.spark_partition_id()))
-    before = Window.partitionBy("part").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    pages = (log.where(is_valid() & F.col("start").isNull() & F.col("page").isNotNull())
+             .select("seq", "ts").withColumn("bucket", F.floor(F.col("seq") / bucket_width)))
+    # One shuffle by bucket serves both the dedup (seq lies within one bucket) and the window.
+    ranged = pages.repartition("bucket").dropDuplicates(["bucket", "seq"])
+    before = Window.partitionBy("bucket").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("local_max", F.max("ts").over(before))
-    part_max = ranged.groupBy("part").agg(F.max("ts").alias("pmax"))
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = F.broadcast(part_max.withColumn("prior_max", F.max("pmax").over(earlier)).drop("pmax"))
-    seen = local.join(offsets, "part").withColumn(
+    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("bucket").agg(F.max("ts").alias("bucket_max"))
+               .withColumn("prior_max", F.max("bucket_max").over(earlier)).drop("bucket_max"))
+    seen = local.join(offsets, "bucket").withColumn(
         "watermark", F.greatest("local_max", "prior_max") - delay_ms)
     window_end = F.floor(F.col("ts") / window_ms) * window_ms + window_ms
     return (seen.where(window_end <= F.col("watermark"))
