@@ -78,8 +78,3 @@ def dim_sync(store: DataFrame, rules_log: DataFrame, changes: DataFrame) -> Data
     rules = current_dim_rules(rules_log)
     live = rules.select("sink_table").distinct()
     return apply_changes(store, live, routed_dimension_changes(changes, rules))
-
-
-def write_dimensions(dims: DataFrame, out_dir: str) -> None:
-    """Write each dimension table as its own partition folder under ``out_dir``."""
-    dims.write.mode("errorifexists").partitionBy("sink_table").parquet(out_dir)

@@ -136,25 +136,6 @@ def traffic_log_split(log: DataFrame) -> DataFrame:
     return page_output(repaired_records(log))
 
 
-def write_log_split(log: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the five split outputs and the rejects under ``out_dir``.
-
-    The repaired records are computed once and kept (memory, then disk) for
-    the five writes; a lost executor's blocks are recomputed from lineage.
-    """
-    repaired = repaired_records(log).persist()
-    paths = {}
-    try:
-        for name, build in SPLIT_OUTPUTS.items():
-            paths[name] = f"{out_dir}/{name}"
-            build(repaired).write.mode("errorifexists").parquet(paths[name])
-    finally:
-        repaired.unpersist()
-    paths["log_rejects"] = f"{out_dir}/log_rejects"
-    log_rejects(log).write.mode("errorifexists").parquet(paths["log_rejects"])
-    return paths
-
-
 def pages_valid(log: DataFrame) -> DataFrame:
     """Valid page records (no start), once per seq, without the repair."""
     return valid_records(log.where(F.col("start").isNull() & F.col("page").isNotNull()))
