@@ -118,16 +118,21 @@ def _device_processor_class():
     return DeviceFlags
 
 
-def _session_processor_class():
+def _session_processor_class(ttl_ms: int):
     import pandas as pd
     from pyspark.sql.streaming import StatefulProcessor
 
     state_schema = T.StructType([T.StructField("seen", T.BooleanType())])
 
     class SessionFirst(StatefulProcessor):
-        """Per client session: flag its earliest page; a session without an id never counts."""
+        """Per client session: flag its earliest page; a session without an id never counts.
+
+        A session is forgotten ``ttl_ms`` of event time after its first page,
+        by an event-time timer, so session state does not grow without bound.
+        """
 
         def init(self, handle) -> None:
+            self.handle = handle
             self.seen = handle.getValueState("seen", state_schema)
 
         def handleInputRows(self, key, rows, timerValues):
@@ -136,20 +141,29 @@ def _session_processor_class():
             if key[0] is not None and not self.seen.exists():
                 batch.iloc[0, batch.columns.get_loc("sv")] = True
                 self.seen.update((True,))
+                first_ms = int(pd.Timestamp(batch["et"].iloc[0]).value // 1_000_000)
+                self.handle.registerTimer(first_ms + ttl_ms)
             yield batch
 
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+            self.seen.clear()
+            return iter([])
+
         def close(self) -> None:
             pass
 
     return SessionFirst
 
 
-def traffic_flags(pages: DataFrame) -> DataFrame:
+SESSION_TTL_MS = 7 * 24 * 3600 * 1000
+
+
+def traffic_flags(pages: DataFrame, session_ttl_ms: int = SESSION_TTL_MS) -> DataFrame:
     """Page rows with the repaired newness, a daily-visitor flag and a session-start flag."""
     cols = [f.name for f in TRAFFIC_ROW.fields if f.name != "uv"]
     by_device = (pages.select(*cols).groupBy("mid")
                  .transformWithStateInPandas(_device_processor_class()(), TRAFFIC_ROW, "Append", "None",
                                              eventTimeColumnName="et"))
     return (by_device.groupBy("sid")
-            .transformWithStateInPandas(_session_processor_class()(), SESSION_ROW, "Append", "None",
-                                        eventTimeColumnName="et"))
+            .transformWithStateInPandas(_session_processor_class(session_ttl_ms)(), SESSION_ROW, "Append",
+                                        "EventTime", eventTimeColumnName="et"))

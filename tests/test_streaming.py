@@ -116,3 +116,37 @@ def test_order_detail_stream_never_repeats_a_line(spark, scratch):
     same = F.col("s.order_id").eqNullSafe(F.col("b.order_id")) & F.col("s.user_id").eqNullSafe(F.col("b.user_id"))
     assert joined.where(~same).count() == 0
     assert got.count() >= 0.95 * batch.count()
+
+
+def _run_login_windows(spark, topic, out, ck):
+    from martlake.streaming import summaries as stream_summaries
+    from martlake.streaming.io import run_to_files
+    stream = folder_stream(spark, topic, schemas.APP_LOG, max_files_per_trigger=1)
+    run_to_files(stream_summaries.user_login_stream(stream), out, ck, partition_by=["cur_date"])
+
+
+def test_stateful_window_resumes_to_the_same_result(spark, scratch):
+    files = split_by_seq(table_path(_root(), "app_log"), os.path.join(scratch, "all"), 4)
+    whole_topic, part_topic = os.path.join(scratch, "whole"), os.path.join(scratch, "part")
+    os.makedirs(whole_topic)
+    os.makedirs(part_topic)
+    for f in files:
+        os.link(f, os.path.join(whole_topic, os.path.basename(f)))
+    _run_login_windows(spark, whole_topic, f"{scratch}/whole_out", f"{scratch}/whole_ck")
+    for step in (files[:2], files[2:]):
+        for f in step:
+            os.link(f, os.path.join(part_topic, os.path.basename(f)))
+        _run_login_windows(spark, part_topic, f"{scratch}/part_out", f"{scratch}/part_ck")
+    cols = ["stt", "edt", "cur_date", "back_ct", "uu_ct"]
+    whole = spark_rows(spark.read.parquet(f"{scratch}/whole_out").select(*cols))
+    resumed = spark_rows(spark.read.parquet(f"{scratch}/part_out").select(*cols))
+    assert sorted(resumed, key=repr) == sorted(whole, key=repr)
+    batch_total = sum(r[0] for r in spark_rows(logs_uu(spark)))
+    # Late rows may be dropped by the watermark; every other login counts.
+    assert 0.9 * batch_total <= sum(r[-1] for r in whole) <= batch_total
+
+
+def logs_uu(spark):
+    from martlake.plans import summaries as batch_summaries
+    pages = batch_logs.page_output(batch_logs.repaired_records(read_table(spark, _root(), "app_log")))
+    return batch_summaries.user_login_window(pages).select("uu_ct")
