@@ -64,3 +64,11 @@ def order_state_upsert(changes: DataFrame) -> DataFrame:
 def cart_state_upsert(changes: DataFrame) -> DataFrame:
     """The current content of every cart line."""
     return live(merge_latest(None, cart_changes(changes), "cart_id"), CART_STATE_COLUMNS)
+
+
+def merge_into(table, updates: DataFrame, key: str) -> list[int]:
+    """Merge keyed updates into a bucketed target; only the buckets they touch are rewritten.
+
+    Running the same merge again leaves the target's rows unchanged.
+    """
+    return table.merge(updates, lambda current, new: merge_latest(current, new, key))

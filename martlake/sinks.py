@@ -15,7 +15,7 @@ from .operators.rules import current_dim_rules
 from .plans import dims, facts, logs
 from .sources import topics
 from .sources.landing import land_changes
-from .sources.versioned import VersionedTable
+from .sources.versioned import BucketedTable, VersionedTable
 
 
 def _table(spark: SparkSession, base: str, name: str) -> VersionedTable:
@@ -74,13 +74,13 @@ def write_log_split(log: DataFrame, base: str) -> dict[str, str]:
     return out
 
 
-def upsert_facts(table: VersionedTable, rows: DataFrame, key: str = "id") -> str:
-    """Upsert fact rows keyed by ``key``: the row with the highest ts wins, and a
-    repeated run leaves one row per key."""
-    current = table.read()
-    merged = rows if current is None else current.unionByName(rows)
-    ranked = merged.withColumn("_pos", F.struct("ts"))
-    return table.publish(latest(ranked, [key], ["_pos"]).drop("_pos").select(*rows.columns))
+def upsert_facts(table: BucketedTable, rows: DataFrame, key: str = "id") -> list[int]:
+    """Upsert fact rows keyed by ``key`` into a bucketed table: the row with the highest
+    ts wins, a repeated run leaves one row per key, and only touched buckets are rewritten."""
+    def merge(current: DataFrame | None, new: DataFrame) -> DataFrame:
+        both = new if current is None else current.select(*new.columns).unionByName(new)
+        return latest(both, [key], ["ts"]).select(*new.columns)
+    return table.merge(rows, merge)
 
 
 def append_summary(summary: DataFrame, path: str) -> None:

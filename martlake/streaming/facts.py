@@ -21,7 +21,7 @@ from ..operators.rules import current_dim_rules, current_fact_rules
 from ..plans import facts as batch_facts
 from ..plans.dims import KEYS, routed_dimension_changes, dimension_rejects
 from ..sources.landing import LANDED_COLUMNS, _landable
-from ..sources.versioned import VersionedTable
+from ..sources.versioned import BucketedTable
 from .io import BatchSink, once_per_seq, run_to_files
 
 # ---- stateless ---------------------------------------------------------
@@ -123,15 +123,20 @@ def initial_dimension_state(store: DataFrame, live_tables: DataFrame) -> DataFra
                     F.lit(_NEVER).alias("last_ts"), F.lit(_NEVER).alias("last_seq")))
 
 
+STATE_SCHEMA = ("sink_table string, row_key string, cells map<string,string>, deleted boolean, "
+                "last_ts bigint, last_seq bigint")
+
+
 def dim_sync_stream(changes: DataFrame, store_path: str, rules_path: str, state_base: str,
-                    checkpoint: str, rejects_out: str | None = None) -> VersionedTable:
-    """Apply each micro-batch of changes to the dimension tables; one published version per batch.
+                    checkpoint: str, rejects_out: str | None = None, buckets: int = 256) -> BucketedTable:
+    """Apply each micro-batch of changes to the dimension tables.
 
-    A version records the batch it came from, so a replayed batch that was
-    already published is skipped.
+    The state is a bucketed table keyed by (sink_table, row_key): a batch
+    rewrites only the buckets its changes touch. Its log entries record the
+    batch, so a replayed batch that was already applied is skipped.
     """
     spark = changes.sparkSession
-    table = VersionedTable(spark, state_base)
+    table = BucketedTable(spark, state_base, KEYS, buckets)
     rejects = BatchSink(spark, rejects_out) if rejects_out else None
 
     def batch(rows: DataFrame, batch_id: int) -> None:
@@ -140,12 +145,14 @@ def dim_sync_stream(changes: DataFrame, store_path: str, rules_path: str, state_
             rejects.write(dimension_rejects(rows, rules), batch_id)
         if table.has_batch(batch_id):
             return
-        state = table.read()
-        if state is None:
+        if not table.current_paths():
             store = spark.read.schema(schemas.DIM_STORE).parquet(store_path)
-            state = initial_dimension_state(store, rules.select("sink_table").distinct())
-        new_state = apply_batch(state, routed_dimension_changes(rows, rules))
-        table.publish(new_state, batch_id=batch_id)
+            table.merge(initial_dimension_state(store, rules.select("sink_table").distinct()),
+                        lambda _current, seed: seed)
+        empty = spark.createDataFrame([], STATE_SCHEMA)
+        table.merge(routed_dimension_changes(rows, rules),
+                    lambda current, routed: apply_batch(empty if current is None else current, routed),
+                    batch_id=batch_id)
 
     _foreach(changes, batch, checkpoint)
     return table

@@ -123,3 +123,18 @@ def test_plans_have_no_cartesian_products_and_push_filters(spark):
     # Inserts carry no previous values, so the scan does not read them.
     assert "ReadSchema: struct<database:string,table:string,type:string,ts:bigint,data:map<string,string>,seq:bigint>" in plan
     assert "BatchEvalPython" not in _plan(jobs.traffic_window(spark, root))
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
+    from martlake.sources.versioned import BucketedTable
+    changes = read_table(spark, _root("sf0.001"), "db_changes")
+    updates = state.order_changes(changes)
+    table = BucketedTable(spark, f"{scratch}/orders", ["order_id"], buckets=16)
+    state.merge_into(table, updates.where(F.col("last_seq") % 3 != 0), "order_id")
+    state.merge_into(table, updates.where(F.col("last_seq") % 3 == 0), "order_id")
+    whole = sorted(spark_rows(state.order_state_upsert(changes)), key=repr)
+    assert sorted(spark_rows(state.live(table.read(), state.ORDER_STATE_COLUMNS)), key=repr) == whole
+    one_order = updates.where(F.col("order_id") == updates.first().order_id)
+    touched = state.merge_into(table, one_order, "order_id")
+    assert len(touched) == 1
+    assert sorted(spark_rows(state.live(table.read(), state.ORDER_STATE_COLUMNS)), key=repr) == whole

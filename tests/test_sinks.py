@@ -53,7 +53,8 @@ def test_log_split_writes_every_output(spark, scratch):
 
 
 def test_fact_upsert_has_one_row_per_id_after_reruns(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/order_detail_fact")
+    from martlake.sources.versioned import BucketedTable
+    table = BucketedTable(spark, f"{scratch}/order_detail_fact", ["id"], buckets=8)
     details = jobs.order_detail_fact(spark, _root())
     sinks.upsert_facts(table, details)
     sinks.upsert_facts(table, details)
