@@ -1,10 +1,11 @@
 """Streaming log split: validate, repair the new-visitor flag, write five outputs.
 
 The repair needs, per device, the day of its first '1' claim in arrival
-order, kept for the device's lifetime. That state is an append-only table of
-(device, day): each micro-batch adds the devices it sees claiming for the
-first time, and the batch's claims are repaired against it. Outputs and state
-commit per batch through ``BatchSink``, so a replayed batch changes nothing.
+order, kept for the device's lifetime. That state is a bucketed table of
+(device, day): each micro-batch merges in the devices it sees claiming for
+the first time (rewriting only their buckets) and repairs its claims against
+those buckets. State merges record their batch and outputs commit per batch
+through ``BatchSink``, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import millis_time
 from ..plans import logs
+from ..sources.versioned import BucketedTable
 from .io import BatchSink, once_per_seq
 
 
@@ -24,9 +26,16 @@ def first_claims(valid: DataFrame) -> DataFrame:
             .agg(F.min_by(F.to_date(millis_time("ts")), F.col("seq")).alias("_first_new_day")))
 
 
-def log_split_stream(log: DataFrame, out_base: str, checkpoint: str) -> dict[str, BatchSink]:
+def _keep_first(current: DataFrame | None, seen: DataFrame) -> DataFrame:
+    if current is None:
+        return seen
+    return current.unionByName(seen.join(current, "_mid", "left_anti"))
+
+
+def log_split_stream(log: DataFrame, out_base: str, checkpoint: str,
+                     buckets: int = 256) -> dict[str, BatchSink]:
     spark = log.sparkSession
-    state = BatchSink(spark, f"{out_base}/_first_new_day")
+    state = BucketedTable(spark, f"{out_base}/_first_new_day", ["_mid"], buckets)
     names = list(logs.SPLIT_OUTPUTS) + ["log_rejects"]
     sinks = {name: BatchSink(spark, f"{out_base}/{name}") for name in names}
 
@@ -34,15 +43,18 @@ def log_split_stream(log: DataFrame, out_base: str, checkpoint: str) -> dict[str
         rows = rows.persist()
         try:
             valid = rows.where(logs.is_valid()).dropDuplicates(["seq"])
-            seen = first_claims(valid)
-            known = state.read()
-            new = seen if known is None else seen.join(known, "_mid", "left_anti")
-            firsts = new if known is None else known.unionByName(new)
+            seen = first_claims(valid).persist()
+            if not state.has_batch(batch_id):
+                state.merge(seen, _keep_first, batch_id=batch_id)
+            touched = sorted(r.b for r in seen.select(state.bucket_of().alias("b")).distinct().collect())
+            firsts = state.read(touched) if touched else None
+            if firsts is None:
+                firsts = seen.limit(0)
             repaired = logs.repair_is_new(valid, firsts)
             for name, build in logs.SPLIT_OUTPUTS.items():
                 sinks[name].write(build(repaired), batch_id)
             sinks["log_rejects"].write(logs.log_rejects(rows), batch_id)
-            state.write(new, batch_id)
+            seen.unpersist()
         finally:
             rows.unpersist()
 
