@@ -38,6 +38,30 @@ def folder_stream(spark: SparkSession, path: str, schema, max_files_per_trigger:
     return reader.parquet(path)
 
 
+def kafka_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
+    """A Kafka topic from its earliest offset, shaped like the stored topic messages.
+
+    Needs the Spark Kafka connector on the classpath; the decoding jobs take
+    the result unchanged.
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic).option("startingOffsets", "earliest"))
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.load().select(
+        "topic", "partition", "offset", F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"), F.col("timestamp").alias("produced_at"))
+
+
+def to_kafka(records: DataFrame, servers: str, topic: str | None, checkpoint: str):
+    """Stream ``value`` (and an optional ``topic`` column, for routed records) to Kafka."""
+    writer = (records.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("checkpointLocation", checkpoint))
+    if topic is not None:
+        writer = writer.option("topic", topic)
+    return writer.start()
+
+
 def once_per_seq(stream: DataFrame, horizon: int = 1_000_000) -> DataFrame:
     """Drop redelivered copies of a record in a stream read in ``seq`` order.
 

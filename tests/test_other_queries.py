@@ -138,3 +138,34 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
     touched = state.merge_into(table, one_order, "order_id")
     assert len(touched) == 1
     assert sorted(spark_rows(state.live(table.read(), state.ORDER_STATE_COLUMNS)), key=repr) == whole
+
+
+def test_json_records_round_trip_exactly(spark):
+    from martlake.functions.records import json_records, typed_json
+    details = jobs.order_detail_fact(spark, _root("sf0.001"))
+    values = json_records(details)
+    back, rejects = typed_json(values, details.schema)
+    assert rejects.count() == 0
+    assert sorted(spark_rows(back), key=repr) == sorted(spark_rows(details), key=repr)
+    assert "ts" not in json_records(details, exclude=["ts"]).first().value
+
+
+def test_typed_json_rejects_malformed_records(spark):
+    from martlake.functions.records import typed_json
+    # Made-up messages: one good, one truncated, one with a non-integer amount.
+    values = spark.createDataFrame([('{"id": "1", "n": 2}',), ('{"id": "2", "n"',), ('{"id": "3", "n": "x"}',)],
+                                   "value string")
+    rows, rejects = typed_json(values, spark.createDataFrame([], "id string, n bigint").schema)
+    assert [(r.id, r.n) for r in rows.collect()] == [("1", 2)]
+    assert rejects.count() == 2
+
+
+def test_revision_deltas_add_up_to_latest_version(spark):
+    from martlake.operators.revisions import revision_deltas
+    rows = spark.createDataFrame(
+        [("d1", 1, 100), ("d1", 2, 100), ("d1", 3, 120), ("d2", 4, None), ("d2", 5, 7)],
+        "id string, seq long, amount long")
+    deltas = revision_deltas(rows, "id", ["amount"])
+    assert sorted((r.seq, r.amount) for r in deltas.collect()) == [(1, 100), (2, 0), (3, 20), (4, 0), (5, 7)]
+    totals = {r.id: r.s for r in deltas.groupBy("id").agg(F.sum("amount").alias("s")).collect()}
+    assert totals == {"d1": 120, "d2": 7}
