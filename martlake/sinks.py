@@ -8,7 +8,6 @@ visible partial output and running it again gives the same tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .operators.cdc import latest
 from .operators.rules import current_dim_rules

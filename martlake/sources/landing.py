@@ -17,14 +17,14 @@ LANDED_COLUMNS = ["table", "type", "ts", "et", "data", "old", "seq"]
 MARKERS = ("bootstrap-start", "bootstrap-complete")
 
 
-def _landable() -> F.Column:
+def landable() -> F.Column:
     return (F.col("type").isNotNull() & ~F.col("type").isin(*MARKERS)
             & F.col("data").isNotNull() & (F.size("data") > 0))
 
 
 def landed_records(changes: DataFrame, database: str = BUSINESS_DB) -> DataFrame:
     """Business change records worth landing (not stream markers, with a payload), once each."""
-    rows = changes.where((F.col("database") == database) & _landable())
+    rows = changes.where((F.col("database") == database) & landable())
     return rows.dropDuplicates(["seq"]).withColumn("et", seconds_time("ts")).select(*LANDED_COLUMNS)
 
 

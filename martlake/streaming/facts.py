@@ -10,7 +10,7 @@ watermark passes it. Every output commits exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -20,7 +20,7 @@ from ..operators.cdc import business_changes, transition
 from ..operators.rules import current_dim_rules, current_fact_rules
 from ..plans import facts as batch_facts
 from ..plans.dims import KEYS, routed_dimension_changes, dimension_rejects
-from ..sources.landing import LANDED_COLUMNS, _landable
+from ..sources.landing import LANDED_COLUMNS, landable
 from ..sources.versioned import BucketedTable
 from .io import BatchSink, once_per_seq, run_to_files
 
@@ -32,8 +32,8 @@ def land_stream(changes: DataFrame, out: str, checkpoint: str, rejects_out: str,
     """Land change records once each, partitioned by table; bad records go to quarantine."""
     deduped = once_per_seq(changes)
     shop = deduped.where(F.col("database") == database)
-    landed = shop.where(_landable()).withColumn("et", seconds_time("ts")).select(*LANDED_COLUMNS)
-    bad = shop.where(~F.coalesce(_landable(), F.lit(False)))
+    landed = shop.where(landable()).withColumn("et", seconds_time("ts")).select(*LANDED_COLUMNS)
+    bad = shop.where(~F.coalesce(landable(), F.lit(False)))
     run_to_files(landed, out, checkpoint, partition_by=["table"])
     run_to_files(bad, rejects_out, rejects_checkpoint)
 

@@ -9,17 +9,16 @@ output folder, as separate deployed queries would.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from .. import schemas, session
-from ..operators.rules import current_dim_rules
+from .. import session
+from ..operators.rules import current_dim_rules, current_fact_rules
 from ..plans import facts as batch_facts
-from ..plans.logs import SPLIT_OUTPUTS
+from ..plans.summaries import REFUND_WINDOW_COLUMNS, SKU_WINDOW_COLUMNS
 from ..sources.landing import LANDED_COLUMNS
 from ..sources.tables import read_table, table_path
 from . import facts, summaries
 from . import logs as log_streams
-from .io import folder_stream, run_to_files, table_stream
+from .io import BatchSink, folder_stream, run_to_files, table_stream
 
 # Join bounds, in seconds, wide enough for the gaps seen between related
 # change records: activities and coupons follow their line within seconds,
@@ -55,14 +54,14 @@ def stream_cart_add_fact(spark, root) -> DataFrame:
 def stream_comment_fact(spark, root) -> DataFrame:
     base = _run(spark, "stream_comment_fact")
     facts.comment_stream(_changes(spark, root), table_path(root, "dim_store"), f"{base}/out", f"{base}/ck")
-    return facts.BatchSink(spark, f"{base}/out").read().select(*batch_facts.COMMENT_COLUMNS)
+    return BatchSink(spark, f"{base}/out").read().select(*batch_facts.COMMENT_COLUMNS)
 
 
 def stream_routed_facts(spark, root) -> DataFrame:
     base = _run(spark, "stream_routed_facts")
     facts.routed_stream(_changes(spark, root), table_path(root, "fact_rules"), f"{base}/out",
                         f"{base}/ck", f"{base}/rejects")
-    return facts.BatchSink(spark, f"{base}/out").read().select(*batch_facts.ROUTED_COLUMNS)
+    return BatchSink(spark, f"{base}/out").read().select(*batch_facts.ROUTED_COLUMNS)
 
 
 def stream_dim_sync(spark, root) -> DataFrame:
@@ -155,7 +154,6 @@ def stream_province_order_window(spark, root) -> DataFrame:
 
 
 def stream_sku_order_window(spark, root) -> DataFrame:
-    from ..plans.summaries import SKU_WINDOW_COLUMNS
     base = _run(spark, "stream_sku_order_window")
     details = _details_stream(spark, _detail_folder(spark, root, base))
     return _summary(spark, summaries.sku_window_stream(details, _store(spark, root)), base, SKU_WINDOW_COLUMNS)
@@ -168,7 +166,6 @@ REFUND_SCHEMA = ("id string, user_id string, order_id string, sku_id string, pro
 
 
 def stream_refund_window(spark, root) -> DataFrame:
-    from ..plans.summaries import REFUND_WINDOW_COLUMNS
     base = _run(spark, "stream_refund_window")
     refunds = folder_stream(spark, _refund_folder(spark, root, base), REFUND_SCHEMA)
     return _summary(spark, summaries.refund_window_stream(refunds, _store(spark, root)), base,
@@ -176,7 +173,6 @@ def stream_refund_window(spark, root) -> DataFrame:
 
 
 def stream_user_register_window(spark, root) -> DataFrame:
-    from ..operators.rules import current_fact_rules
     base = _run(spark, "stream_user_register_window")
     rules = current_fact_rules(read_table(spark, root, "fact_rules"))
     routed = batch_facts.route(_changes(spark, root), rules)

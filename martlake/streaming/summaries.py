@@ -17,6 +17,7 @@ from ..operators import lookup
 from ..operators.windows import LABELS, labels, window_of
 from ..plans import logs
 from ..plans import summaries as batch
+from .firsts import daily_firsts, traffic_flags
 
 
 def _closed(rows: DataFrame, et: str, delay: str | None, size: str, keys: list[str], measures) -> DataFrame:
@@ -86,7 +87,6 @@ def _flag_counts(flags: DataFrame, size: str, measures) -> DataFrame:
 def first_time_users_stream(rows: DataFrame, key: str, unique_name: str, new_name: str,
                             size: str = "5 seconds", delay: str = "5 seconds") -> DataFrame:
     """Daily unique users and first-time users per closed window, from rows with ``user_id``-like key and ts seconds."""
-    from .firsts import daily_firsts
     # Facts carry no arrival position; rows tied in time fall in the same window anyway.
     if "seq" not in rows.columns:
         rows = rows.withColumn("seq", F.lit(0).cast("bigint"))
@@ -98,7 +98,6 @@ def first_time_users_stream(rows: DataFrame, key: str, unique_name: str, new_nam
 
 
 def cart_add_uu_stream(additions: DataFrame, size: str = "5 seconds", delay: str = "5 seconds") -> DataFrame:
-    from .firsts import daily_firsts
     prepared = (additions.where(F.col("user_id").isNotNull()).withColumn("et", seconds_time("ts"))
                 .withColumn("tag", F.lit(None).cast("string")).withWatermark("et", delay))
     return _flag_counts(daily_firsts(prepared, ["user_id"]), size, [F.count(F.lit(1)).alias("cart_add_uu_ct")])
@@ -112,7 +111,6 @@ def _valid_pages(log: DataFrame, delay: str) -> DataFrame:
 def user_login_stream(log: DataFrame, size: str = "5 seconds", delay: str = "5 seconds",
                       idle_days: int = 7) -> DataFrame:
     """Daily unique logged-in users and users back after ``idle_days`` idle days, per closed window."""
-    from .firsts import daily_firsts
     logins = _valid_pages(log, delay).where(
         F.col("common.uid").isNotNull()
         & (F.col("page.last_page_id").isNull() | (F.col("page.last_page_id") == "login")))
@@ -125,7 +123,6 @@ def user_login_stream(log: DataFrame, size: str = "5 seconds", delay: str = "5 s
 
 def home_detail_uv_stream(log: DataFrame, size: str = "5 seconds", delay: str = "5 seconds") -> DataFrame:
     """Daily unique devices on the home and detail pages, per closed window."""
-    from .firsts import daily_firsts
     pages = _valid_pages(log, delay).where(F.col("page.page_id").isin("home", "good_detail"))
     prepared = pages.select(F.col("common.mid").alias("mid"), F.col("page.page_id").alias("page_id"),
                             "et", "seq", F.col("page.page_id").alias("tag"))
@@ -136,7 +133,6 @@ def home_detail_uv_stream(log: DataFrame, size: str = "5 seconds", delay: str =
 
 def traffic_window_stream(log: DataFrame, size: str = "5 seconds", delay: str = "5 seconds") -> DataFrame:
     """Visitors, sessions, views and time on page per version, channel, area and repaired newness."""
-    from .firsts import traffic_flags
     pages = _valid_pages(log, delay).dropDuplicatesWithinWatermark(["seq"])
     flat = pages.select(F.col("common.mid").alias("mid"), F.col("common.sid").alias("sid"),
                         *[F.col(f"common.{k}").alias(k) for k in batch.TRAFFIC_KEYS],

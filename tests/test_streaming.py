@@ -12,7 +12,7 @@ from martlake.sources.tables import read_table, table_path
 from martlake.streaming import facts as stream_facts
 from martlake.streaming import logs as stream_logs
 from martlake.plans import logs as batch_logs
-from martlake.streaming.io import folder_stream
+from martlake.streaming.io import BatchSink, folder_stream
 
 from .compare import spark_rows
 from .conftest import data_dir
@@ -81,7 +81,7 @@ def test_routed_stream_rereads_rules_and_equals_batch(spark, scratch):
     split_by_seq(table_path(_root(), "db_changes"), files_dir, 3)
     stream = folder_stream(spark, files_dir, schemas.DB_CHANGE, max_files_per_trigger=1)
     stream_facts.routed_stream(stream, table_path(_root(), "fact_rules"), f"{scratch}/out", f"{scratch}/ck")
-    got = stream_facts.BatchSink(spark, f"{scratch}/out").read().select(*facts.ROUTED_COLUMNS)
+    got = BatchSink(spark, f"{scratch}/out").read().select(*facts.ROUTED_COLUMNS)
     want = facts.routed_facts(read_table(spark, _root(), "db_changes"), read_table(spark, _root(), "fact_rules"))
     assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(want), key=repr)
 
