@@ -30,50 +30,61 @@ def _in(spark: SparkSession, root: str) -> Inputs:
 # ---- rules, dimensions, landing -----------------------------------------
 
 def dim_rules_current(spark, root) -> DataFrame:
+    """Current dimension routing rules after replaying the rule change log."""
     return rule_ops.current_dim_rules(_in(spark, root).dim_rules).select(
         "source_table", "sink_table", "sink_family", "sink_columns", "sink_row_key")
 
 
 def fact_rules_current(spark, root) -> DataFrame:
+    """Current fact routing rules after replaying the rule change log."""
     return rule_ops.current_fact_rules(_in(spark, root).fact_rules).select(
         "source_table", "source_type", "sink_table", "sink_columns")
 
 
 def dim_table_catalog(spark, root) -> DataFrame:
+    """Dimension tables that exist after the rule log, with their rule and last change."""
     return rule_ops.dim_table_catalog(_in(spark, root).dim_rules)
 
 
 def dim_sync(spark, root) -> DataFrame:
+    """Every configured dimension table, current after all business changes on top of the stored state."""
     t = _in(spark, root)
     return dims.dim_sync(t.dim_store, t.dim_rules, t.db_changes)
 
 
 def sku_dim_flat(spark, root) -> DataFrame:
+    """Every sku with its spu, trademark and three category levels, ids and names."""
     return _sku_dim_flat(_in(spark, root).dim_store)
 
 
 def db_change_landing(spark, root) -> DataFrame:
+    """Business change records once each, typed, with event time (the landed layer)."""
     return landed_records(_in(spark, root).db_changes)
 
 
 def db_topic_parse(spark, root) -> DataFrame:
+    """Valid change-record messages of the raw topic as typed records."""
     return topics.db_topic_parse(_in(spark, root).topic_messages)
 
 
 def log_topic_parse(spark, root) -> DataFrame:
+    """Valid behaviour-log messages of the raw topic as typed log records."""
     return topics.log_topic_parse(_in(spark, root).topic_messages)
 
 
 def routed_facts(spark, root) -> DataFrame:
+    """Simple facts routed to their fact topics by the current (table, type) rules."""
     t = _in(spark, root)
     return facts.routed_facts(t.db_changes, t.fact_rules)
 
 
 def order_state_upsert(spark, root) -> DataFrame:
+    """The current row of every order after all its changes."""
     return state.order_state_upsert(_in(spark, root).db_changes)
 
 
 def cart_state_upsert(spark, root) -> DataFrame:
+    """The current content of every cart line after all its changes."""
     return state.cart_state_upsert(_in(spark, root).db_changes)
 
 
@@ -84,10 +95,12 @@ def _details(t: Inputs) -> DataFrame:
 
 
 def order_detail_fact(spark, root) -> DataFrame:
+    """Inserted order lines with their order's user and province and any activity and coupon."""
     return _details(_in(spark, root))
 
 
 def order_cancel_fact(spark, root) -> DataFrame:
+    """Order lines of orders cancelled while unpaid."""
     t = _in(spark, root)
     return facts.order_cancel_fact(t.db_changes, _details(t))
 
@@ -97,38 +110,46 @@ def _payments(t: Inputs) -> DataFrame:
 
 
 def payment_success_fact(spark, root) -> DataFrame:
+    """Order lines of successfully paid orders, with payment type name and time."""
     return _payments(_in(spark, root))
 
 
 def order_refund_fact(spark, root) -> DataFrame:
+    """Refund requests joined to each refund transition of their order, with code names."""
     t = _in(spark, root)
     return facts.order_refund_fact(t.db_changes, t.dim_store)
 
 
 def refund_success_fact(spark, root) -> DataFrame:
+    """Completed refunds: refund paid, request completed and order refunded."""
     t = _in(spark, root)
     return facts.refund_success_fact(t.db_changes, t.dim_store)
 
 
 def comment_fact(spark, root) -> DataFrame:
+    """New product comments with the name of their rating."""
     t = _in(spark, root)
     return facts.comment_fact(t.db_changes, t.dim_store)
 
 
 def cart_add_fact(spark, root) -> DataFrame:
+    """Cart additions: new lines and quantity increases, with the quantity added."""
     return facts.cart_add_fact(_in(spark, root).db_changes)
 
 
 def order_detail_enriched(spark, root) -> DataFrame:
+    """Order lines with province name and the full sku snowflake."""
     t = _in(spark, root)
     return facts.order_detail_enriched(_details(t), t.dim_store)
 
 
 def order_user_day_flags(spark, root) -> DataFrame:
+    """Per user and ordering day: first order time, previous ordering day, first-day flag."""
     return summaries.order_user_day_flags(_details(_in(spark, root)))
 
 
 def daily_buyers_approx(spark, root) -> DataFrame:
+    """Approximate distinct ordering users per day and province."""
     return approx.daily_buyers_approx(_details(_in(spark, root)))
 
 
@@ -139,10 +160,12 @@ def _province_window(t: Inputs) -> DataFrame:
 
 
 def province_order_window(spark, root) -> DataFrame:
+    """Distinct orders and order amount per province in 5-second windows."""
     return _province_window(_in(spark, root))
 
 
 def sku_order_window(spark, root) -> DataFrame:
+    """Original, reduced and final order amounts per sku in 10-second windows, with names."""
     t = _in(spark, root)
     return summaries.sku_order_window(_details(t), t.dim_store)
 
@@ -152,6 +175,7 @@ def _refund_window(t: Inputs) -> DataFrame:
 
 
 def refund_window(spark, root) -> DataFrame:
+    """Distinct refunded orders per user, trademark and category in 10-second windows."""
     return _refund_window(_in(spark, root))
 
 
@@ -160,18 +184,22 @@ def _order_users(t: Inputs) -> DataFrame:
 
 
 def order_users_window(spark, root) -> DataFrame:
+    """Daily unique and first-time buyers in 5-second windows."""
     return _order_users(_in(spark, root))
 
 
 def payment_users_window(spark, root) -> DataFrame:
+    """Daily unique and first-time payers in 5-second windows."""
     return summaries.payment_users_window(_payments(_in(spark, root)))
 
 
 def cart_add_uu_window(spark, root) -> DataFrame:
+    """Daily unique users adding to a cart in 5-second windows."""
     return summaries.cart_add_uu_window(facts.cart_add_fact(_in(spark, root).db_changes))
 
 
 def user_register_window(spark, root) -> DataFrame:
+    """Registrations per 5-second window of account creation time."""
     t = _in(spark, root)
     return summaries.user_register_window(facts.routed_facts(t.db_changes, t.fact_rules))
 
@@ -179,10 +207,12 @@ def user_register_window(spark, root) -> DataFrame:
 # ---- trade reports ----------------------------------------------------
 
 def total_amount_report(spark, root, day: str = REPORT_DAY) -> DataFrame:
+    """A day's total order amount."""
     return reports.total_amount_report(_province_window(_in(spark, root)), day)
 
 
 def trade_stats_report(spark, root, day: str = REPORT_DAY) -> DataFrame:
+    """Orders, ordering users, refunds and refunding users of a day."""
     t = _in(spark, root)
     details = stage(_details(t), "order_detail_fact")
     return reports.trade_stats_report(summaries.province_order_window(details, t.dim_store),
@@ -190,16 +220,19 @@ def trade_stats_report(spark, root, day: str = REPORT_DAY) -> DataFrame:
 
 
 def province_order_count_report(spark, root) -> DataFrame:
+    """Orders per province over all stored windows."""
     return reports.province_order_count_report(_province_window(_in(spark, root)))
 
 
 def province_order_amount_report(spark, root) -> DataFrame:
+    """Order amount per province over all stored windows."""
     return reports.province_order_amount_report(_province_window(_in(spark, root)))
 
 
 # ---- behaviour log ------------------------------------------------------
 
 def is_new_repair(spark, root) -> DataFrame:
+    """Each valid log record's claimed and repaired new-visitor flag."""
     return logs.is_new_repair(_in(spark, root).app_log)
 
 
@@ -208,47 +241,58 @@ def _repaired(t: Inputs) -> DataFrame:
 
 
 def traffic_log_split(spark, root) -> DataFrame:
+    """The page output of the validated, repaired and split behaviour log."""
     return logs.page_output(_repaired(_in(spark, root)))
 
 
 def log_rejects(spark, root) -> DataFrame:
+    """Behaviour-log records failing validation, with the reason."""
     return logs.log_rejects(_in(spark, root).app_log)
 
 
 def log_start_records(spark, root) -> DataFrame:
+    """App start records of the split log."""
     return logs.start_output(_repaired(_in(spark, root)))
 
 
 def log_error_records(spark, root) -> DataFrame:
+    """Error records of the split log, whole."""
     return logs.error_output(_repaired(_in(spark, root)))
 
 
 def log_display_records(spark, root) -> DataFrame:
+    """One row per item displayed on a page."""
     return logs.display_output(_repaired(_in(spark, root)))
 
 
 def log_action_records(spark, root) -> DataFrame:
+    """One row per user action on a page."""
     return logs.action_output(_repaired(_in(spark, root)))
 
 
 def session_page_counts(spark, root) -> DataFrame:
+    """Page views per client session and whether it bounced."""
     return logs.session_page_counts(_in(spark, root).app_log)
 
 
 def late_log_rows(spark, root) -> DataFrame:
+    """Page records a 5-second window with a 5-second watermark would drop as late."""
     return logs.late_log_rows(_in(spark, root).app_log)
 
 
 def search_keywords(spark, root) -> DataFrame:
+    """Distinct keywords of each search phrase."""
     return logs.search_keywords(_in(spark, root).app_log)
 
 
 def search_keywords_vocab(spark, root) -> DataFrame:
+    """Keywords of each search phrase, CJK runs segmented by the search vocabulary."""
     t = _in(spark, root)
     return logs.search_keywords_vocab(t.app_log, t.search_vocab)
 
 
 def daily_visitors_approx(spark, root) -> DataFrame:
+    """Approximate distinct devices per day and channel."""
     return approx.daily_visitors_approx(_in(spark, root).app_log)
 
 
@@ -259,6 +303,7 @@ def _pages(t: Inputs) -> DataFrame:
 
 
 def keyword_window(spark, root) -> DataFrame:
+    """Searches per keyword in 5-second windows."""
     return summaries.keyword_window(logs.search_keywords(_in(spark, root).app_log))
 
 
@@ -267,38 +312,47 @@ def _traffic(t: Inputs) -> DataFrame:
 
 
 def traffic_window(spark, root) -> DataFrame:
+    """Visitors, sessions, views and time on page per version, channel, area and newness."""
     return _traffic(_in(spark, root))
 
 
 def home_detail_uv_window(spark, root) -> DataFrame:
+    """Daily unique devices on the home and detail pages in 5-second windows."""
     return summaries.home_detail_uv_window(_pages(_in(spark, root)))
 
 
 def user_login_window(spark, root) -> DataFrame:
+    """Daily unique logged-in users and returning users in 5-second windows."""
     return summaries.user_login_window(_pages(_in(spark, root)))
 
 
 def login_day_flags(spark, root) -> DataFrame:
+    """Per user and login day: first login, previous login day, return after 7 idle days."""
     return summaries.login_day_flags(_pages(_in(spark, root)))
 
 
 def channel_uv_report(spark, root) -> DataFrame:
+    """Visitors per channel over all days, ranked."""
     return reports.channel_uv_report(_traffic(_in(spark, root)))
 
 
 def channel_sessions_report(spark, root, day: str = REPORT_DAY) -> DataFrame:
+    """Sessions per channel on a day, ranked."""
     return reports.channel_sessions_report(_traffic(_in(spark, root)), day)
 
 
 def channel_pv_per_session_report(spark, root, day: str = REPORT_DAY) -> DataFrame:
+    """Page views per session per channel on a day, ranked."""
     return reports.channel_pv_per_session_report(_traffic(_in(spark, root)), day)
 
 
 def channel_dur_per_session_report(spark, root, day: str = REPORT_DAY) -> DataFrame:
+    """Time on page per session per channel on a day, ranked."""
     return reports.channel_dur_per_session_report(_traffic(_in(spark, root)), day)
 
 
 def channel_bounce_rate_report(spark, root, day: str = REPORT_DAY) -> DataFrame:
+    """Share of a day's sessions per channel that viewed a single page."""
     t = _in(spark, root)
     pages = stage(_pages(t), "pages")
     return reports.channel_bounce_rate_report(summaries.traffic_window(pages), logs.session_counts(pages), day)

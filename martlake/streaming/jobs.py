@@ -39,6 +39,7 @@ def _changes(spark, root) -> DataFrame:
 
 
 def stream_db_change_landing(spark, root) -> DataFrame:
+    """Land change records continuously, partitioned by table, exactly once."""
     base = _run(spark, "stream_db_change_landing")
     facts.land_stream(_changes(spark, root), f"{base}/out", f"{base}/ck",
                       f"{base}/rejects", f"{base}/ck_rejects")
@@ -46,18 +47,21 @@ def stream_db_change_landing(spark, root) -> DataFrame:
 
 
 def stream_cart_add_fact(spark, root) -> DataFrame:
+    """Cart additions, continuously."""
     base = _run(spark, "stream_cart_add_fact")
     facts.cart_add_stream(_changes(spark, root), f"{base}/out", f"{base}/ck")
     return spark.read.parquet(f"{base}/out").select(*batch_facts.CART_ADD_COLUMNS)
 
 
 def stream_comment_fact(spark, root) -> DataFrame:
+    """Named comments, with the dictionary re-read every micro-batch."""
     base = _run(spark, "stream_comment_fact")
     facts.comment_stream(_changes(spark, root), table_path(root, "dim_store"), f"{base}/out", f"{base}/ck")
     return BatchSink(spark, f"{base}/out").read().select(*batch_facts.COMMENT_COLUMNS)
 
 
 def stream_routed_facts(spark, root) -> DataFrame:
+    """Routed simple facts, with the rules re-read every micro-batch."""
     base = _run(spark, "stream_routed_facts")
     facts.routed_stream(_changes(spark, root), table_path(root, "fact_rules"), f"{base}/out",
                         f"{base}/ck", f"{base}/rejects")
@@ -65,6 +69,7 @@ def stream_routed_facts(spark, root) -> DataFrame:
 
 
 def stream_dim_sync(spark, root) -> DataFrame:
+    """Dimension tables kept current micro-batch by micro-batch."""
     base = _run(spark, "stream_dim_sync")
     table = facts.dim_sync_stream(_changes(spark, root), table_path(root, "dim_store"),
                                   table_path(root, "dim_rules"), f"{base}/state", f"{base}/ck",
@@ -74,6 +79,7 @@ def stream_dim_sync(spark, root) -> DataFrame:
 
 
 def stream_traffic_log_split(spark, root) -> DataFrame:
+    """The behaviour log validated, repaired and split continuously; returns the page output."""
     base = _run(spark, "stream_traffic_log_split")
     sinks = log_streams.log_split_stream(table_stream(spark, root, "app_log"), f"{base}/out", f"{base}/ck")
     return sinks["page"].read().select("common", "page", "ts", "seq")
@@ -90,6 +96,7 @@ def _details_stream(spark, folder: str) -> DataFrame:
 
 
 def stream_order_detail_fact(spark, root) -> DataFrame:
+    """Order lines joined to order, activity and coupon within a time bound."""
     base = _run(spark, "stream_order_detail_fact")
     return spark.read.schema(facts.DETAIL_SCHEMA).parquet(_detail_folder(spark, root, base))
 
@@ -99,6 +106,7 @@ def _store(spark, root) -> DataFrame:
 
 
 def stream_payment_success_fact(spark, root) -> DataFrame:
+    """Paid order lines, joined within a time interval."""
     base = _run(spark, "stream_payment_success_fact")
     details = _details_stream(spark, _detail_folder(spark, root, base))
     paid = facts.payment_success_stream(_changes(spark, root), details, _store(spark, root),
@@ -108,6 +116,7 @@ def stream_payment_success_fact(spark, root) -> DataFrame:
 
 
 def stream_order_cancel_fact(spark, root) -> DataFrame:
+    """Lines of orders cancelled while unpaid, within a time bound."""
     base = _run(spark, "stream_order_cancel_fact")
     details = _details_stream(spark, _detail_folder(spark, root, base))
     run_to_files(facts.order_cancel_stream(_changes(spark, root), details, bound=CANCEL_BOUND),
@@ -123,11 +132,13 @@ def _refund_folder(spark, root, base: str) -> str:
 
 
 def stream_order_refund_fact(spark, root) -> DataFrame:
+    """Refund requests joined to their order's refund transition, within a bound."""
     base = _run(spark, "stream_order_refund_fact")
     return spark.read.parquet(_refund_folder(spark, root, base)).select(*batch_facts.REFUND_COLUMNS)
 
 
 def stream_refund_success_fact(spark, root) -> DataFrame:
+    """Completed refunds joined within a bound."""
     base = _run(spark, "stream_refund_success_fact")
     run_to_files(facts.refund_success_stream(_changes(spark, root), _store(spark, root), bound=REFUND_BOUND),
                  f"{base}/out", f"{base}/ck")
@@ -140,12 +151,14 @@ def _summary(spark, df: DataFrame, base: str, columns: list[str]) -> DataFrame:
 
 
 def stream_keyword_window(spark, root) -> DataFrame:
+    """Searches per keyword in closed 5-second windows."""
     base = _run(spark, "stream_keyword_window")
     df = summaries.keyword_window_stream(table_stream(spark, root, "app_log"))
     return _summary(spark, df, base, ["stt", "edt", "cur_date", "keyword", "keyword_count"])
 
 
 def stream_province_order_window(spark, root) -> DataFrame:
+    """Orders and amount per province in closed 5-second windows."""
     base = _run(spark, "stream_province_order_window")
     details = _details_stream(spark, _detail_folder(spark, root, base))
     df = summaries.province_window_stream(details, _store(spark, root))
@@ -154,6 +167,7 @@ def stream_province_order_window(spark, root) -> DataFrame:
 
 
 def stream_sku_order_window(spark, root) -> DataFrame:
+    """Amounts per sku in closed 10-second windows, named after aggregation."""
     base = _run(spark, "stream_sku_order_window")
     details = _details_stream(spark, _detail_folder(spark, root, base))
     return _summary(spark, summaries.sku_window_stream(details, _store(spark, root)), base, SKU_WINDOW_COLUMNS)
@@ -166,6 +180,7 @@ REFUND_SCHEMA = ("id string, user_id string, order_id string, sku_id string, pro
 
 
 def stream_refund_window(spark, root) -> DataFrame:
+    """Refunded orders per user, trademark and category in closed 10-second windows."""
     base = _run(spark, "stream_refund_window")
     refunds = folder_stream(spark, _refund_folder(spark, root, base), REFUND_SCHEMA)
     return _summary(spark, summaries.refund_window_stream(refunds, _store(spark, root)), base,
@@ -173,6 +188,7 @@ def stream_refund_window(spark, root) -> DataFrame:
 
 
 def stream_user_register_window(spark, root) -> DataFrame:
+    """Registrations in closed 5-second windows of creation time."""
     base = _run(spark, "stream_user_register_window")
     rules = current_fact_rules(read_table(spark, root, "fact_rules"))
     routed = batch_facts.route(_changes(spark, root), rules)
@@ -181,6 +197,7 @@ def stream_user_register_window(spark, root) -> DataFrame:
 
 
 def stream_order_users_window(spark, root) -> DataFrame:
+    """Daily unique and first-time buyers in closed 5-second windows."""
     base = _run(spark, "stream_order_users_window")
     details = _details_stream(spark, _detail_folder(spark, root, base))
     df = summaries.first_time_users_stream(details, "user_id", "order_unique_user_count", "order_new_user_count")
@@ -188,6 +205,7 @@ def stream_order_users_window(spark, root) -> DataFrame:
 
 
 def stream_payment_users_window(spark, root) -> DataFrame:
+    """Daily unique and first-time payers in closed 5-second windows."""
     base = _run(spark, "stream_payment_users_window")
     details = _details_stream(spark, _detail_folder(spark, root, base))
     paid = facts.payment_success_stream(_changes(spark, root), details, _store(spark, root), upper=PAYMENT_UPPER)
@@ -200,6 +218,7 @@ def stream_payment_users_window(spark, root) -> DataFrame:
 
 
 def stream_cart_add_uu_window(spark, root) -> DataFrame:
+    """Daily unique cart users in closed 5-second windows."""
     base = _run(spark, "stream_cart_add_uu_window")
     facts.cart_add_stream(_changes(spark, root), f"{base}/adds", f"{base}/ck_adds")
     adds = folder_stream(spark, f"{base}/adds", spark.read.parquet(f"{base}/adds").schema)
@@ -207,18 +226,21 @@ def stream_cart_add_uu_window(spark, root) -> DataFrame:
 
 
 def stream_user_login_window(spark, root) -> DataFrame:
+    """Daily unique and returning logged-in users in closed 5-second windows."""
     base = _run(spark, "stream_user_login_window")
     df = summaries.user_login_stream(table_stream(spark, root, "app_log"))
     return _summary(spark, df, base, ["stt", "edt", "cur_date", "back_ct", "uu_ct"])
 
 
 def stream_home_detail_uv_window(spark, root) -> DataFrame:
+    """Daily unique devices on home and detail pages in closed 5-second windows."""
     base = _run(spark, "stream_home_detail_uv_window")
     df = summaries.home_detail_uv_stream(table_stream(spark, root, "app_log"))
     return _summary(spark, df, base, ["stt", "edt", "cur_date", "home_uv_ct", "good_detail_uv_ct"])
 
 
 def stream_traffic_window(spark, root) -> DataFrame:
+    """Visitors, sessions, views and duration per group in closed 5-second windows."""
     base = _run(spark, "stream_traffic_window")
     df = summaries.traffic_window_stream(table_stream(spark, root, "app_log"))
     return _summary(spark, df, base, ["stt", "edt", "cur_date", "vc", "ch", "ar", "is_new",
