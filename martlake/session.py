@@ -32,6 +32,21 @@ def build(app_name: str = "martlake", master: str | None = None,
     return builder.getOrCreate()
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_utc(spark: SparkSession) -> None:
+    """Event time, days and window labels are UTC; jobs set the session time zone before planning."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Per-key stream state lives in RocksDB, which spills to disk and supports arbitrary state."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -38,6 +38,8 @@ class Inputs:
     """Lazy access to the input tables of one warehouse root."""
 
     def __init__(self, spark: SparkSession, root: str):
+        from ..session import use_utc
+        use_utc(spark)
         self.spark = spark
         self.root = root
 

@@ -31,6 +31,8 @@ REFUND_BOUND = 600
 
 
 def _run(spark: SparkSession, name: str) -> str:
+    session.use_utc(spark)
+    session.use_rocksdb_state(spark)
     return session.run_folder(spark, name)
 
 
