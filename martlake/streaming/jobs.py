@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .. import session
+from .. import schemas, session
 from ..operators.rules import current_dim_rules, current_fact_rules
 from ..plans import facts as batch_facts
 from ..plans.summaries import REFUND_WINDOW_COLUMNS, SKU_WINDOW_COLUMNS
@@ -18,7 +18,7 @@ from ..sources.landing import LANDED_COLUMNS
 from ..sources.tables import read_table, table_path
 from . import facts, summaries
 from . import logs as log_streams
-from .io import BatchSink, folder_stream, run_to_files, table_stream
+from .io import BatchSink, folder_stream, run_to_files, table_pattern
 
 # Join bounds, in seconds, wide enough for the gaps seen between related
 # change records: activities and coupons follow their line within seconds,
@@ -30,66 +30,98 @@ CANCEL_BOUND = 6 * 3600
 REFUND_BOUND = 600
 
 
+class Sources:
+    """Where a streaming job reads its topics and stored tables.
+
+    By default the topics are the stored change and log tables under
+    ``root``; a replay can point them at other folders (path patterns).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, changes: str | None = None, log: str | None = None):
+        self.spark = spark
+        self.root = root
+        self.changes_path = changes or table_pattern(root, "db_changes")
+        self.log_path = log or table_pattern(root, "app_log")
+
+    def changes(self) -> DataFrame:
+        return folder_stream(self.spark, self.changes_path, schemas.DB_CHANGE)
+
+    def log(self) -> DataFrame:
+        return folder_stream(self.spark, self.log_path, schemas.APP_LOG)
+
+    def store(self) -> DataFrame:
+        return read_table(self.spark, self.root, "dim_store")
+
+    def table(self, name: str) -> str:
+        return table_path(self.root, name)
+
+
+def _sources(spark: SparkSession, root: str, sources: Sources | None) -> Sources:
+    return sources or Sources(spark, root)
+
+
 def _run(spark: SparkSession, name: str) -> str:
     session.use_utc(spark)
     session.use_rocksdb_state(spark)
     return session.run_folder(spark, name)
 
 
-def _changes(spark, root) -> DataFrame:
-    return table_stream(spark, root, "db_changes")
-
-
-def stream_db_change_landing(spark, root) -> DataFrame:
+def stream_db_change_landing(spark, root, sources: Sources | None = None) -> DataFrame:
     """Land change records continuously, partitioned by table, exactly once."""
+    src = _sources(spark, root, sources)
     base = _run(spark, "stream_db_change_landing")
-    facts.land_stream(_changes(spark, root), f"{base}/out", f"{base}/ck",
+    facts.land_stream(src.changes(), f"{base}/out", f"{base}/ck",
                       f"{base}/rejects", f"{base}/ck_rejects")
     return spark.read.parquet(f"{base}/out").select(*LANDED_COLUMNS)
 
 
-def stream_cart_add_fact(spark, root) -> DataFrame:
+def stream_cart_add_fact(spark, root, sources: Sources | None = None) -> DataFrame:
     """Cart additions, continuously."""
+    src = _sources(spark, root, sources)
     base = _run(spark, "stream_cart_add_fact")
-    facts.cart_add_stream(_changes(spark, root), f"{base}/out", f"{base}/ck")
+    facts.cart_add_stream(src.changes(), f"{base}/out", f"{base}/ck")
     return spark.read.parquet(f"{base}/out").select(*batch_facts.CART_ADD_COLUMNS)
 
 
-def stream_comment_fact(spark, root) -> DataFrame:
+def stream_comment_fact(spark, root, sources: Sources | None = None) -> DataFrame:
     """Named comments, with the dictionary re-read every micro-batch."""
+    src = _sources(spark, root, sources)
     base = _run(spark, "stream_comment_fact")
-    facts.comment_stream(_changes(spark, root), table_path(root, "dim_store"), f"{base}/out", f"{base}/ck")
+    facts.comment_stream(src.changes(), src.table("dim_store"), f"{base}/out", f"{base}/ck")
     return BatchSink(spark, f"{base}/out").read().select(*batch_facts.COMMENT_COLUMNS)
 
 
-def stream_routed_facts(spark, root) -> DataFrame:
+def stream_routed_facts(spark, root, sources: Sources | None = None) -> DataFrame:
     """Routed simple facts, with the rules re-read every micro-batch."""
+    src = _sources(spark, root, sources)
     base = _run(spark, "stream_routed_facts")
-    facts.routed_stream(_changes(spark, root), table_path(root, "fact_rules"), f"{base}/out",
+    facts.routed_stream(src.changes(), src.table("fact_rules"), f"{base}/out",
                         f"{base}/ck", f"{base}/rejects")
     return BatchSink(spark, f"{base}/out").read().select(*batch_facts.ROUTED_COLUMNS)
 
 
-def stream_dim_sync(spark, root) -> DataFrame:
+def stream_dim_sync(spark, root, sources: Sources | None = None) -> DataFrame:
     """Dimension tables kept current micro-batch by micro-batch."""
+    src = _sources(spark, root, sources)
     base = _run(spark, "stream_dim_sync")
-    table = facts.dim_sync_stream(_changes(spark, root), table_path(root, "dim_store"),
-                                  table_path(root, "dim_rules"), f"{base}/state", f"{base}/ck",
+    table = facts.dim_sync_stream(src.changes(), src.table("dim_store"),
+                                  src.table("dim_rules"), f"{base}/state", f"{base}/ck",
                                   f"{base}/rejects")
     rules = current_dim_rules(read_table(spark, root, "dim_rules"))
     return facts.dimension_rows(table.read(), rules)
 
 
-def stream_traffic_log_split(spark, root) -> DataFrame:
+def stream_traffic_log_split(spark, root, sources: Sources | None = None) -> DataFrame:
     """The behaviour log validated, repaired and split continuously; returns the page output."""
+    src = _sources(spark, root, sources)
     base = _run(spark, "stream_traffic_log_split")
-    sinks = log_streams.log_split_stream(table_stream(spark, root, "app_log"), f"{base}/out", f"{base}/ck")
+    sinks = log_streams.log_split_stream(src.log(), f"{base}/out", f"{base}/ck")
     return sinks["page"].read().select("common", "page", "ts", "seq")
 
 
-def _detail_folder(spark, root, base: str) -> str:
+def _detail_folder(spark, src: Sources, base: str) -> str:
     out = f"{base}/details"
-    run_to_files(facts.order_detail_stream(_changes(spark, root), bound=DETAIL_BOUND), out, f"{base}/ck_details")
+    run_to_files(facts.order_detail_stream(src.changes(), bound=DETAIL_BOUND), out, f"{base}/ck_details")
     return out
 
 
@@ -97,52 +129,53 @@ def _details_stream(spark, folder: str) -> DataFrame:
     return folder_stream(spark, folder, facts.DETAIL_SCHEMA)
 
 
-def stream_order_detail_fact(spark, root) -> DataFrame:
+def stream_order_detail_fact(spark, root, sources: Sources | None = None) -> DataFrame:
     """Order lines joined to order, activity and coupon within a time bound."""
+    src = _sources(spark, root, sources)
     base = _run(spark, "stream_order_detail_fact")
-    return spark.read.schema(facts.DETAIL_SCHEMA).parquet(_detail_folder(spark, root, base))
-
-
-def _store(spark, root) -> DataFrame:
-    return read_table(spark, root, "dim_store")
+    return spark.read.schema(facts.DETAIL_SCHEMA).parquet(_detail_folder(spark, src, base))
 
 
-def stream_payment_success_fact(spark, root) -> DataFrame:
+def stream_payment_success_fact(spark, root, sources: Sources | None = None) -> DataFrame:
     """Paid order lines, joined within a time interval."""
+    src = _sources(spark, root, sources)
     base = _run(spark, "stream_payment_success_fact")
-    details = _details_stream(spark, _detail_folder(spark, root, base))
-    paid = facts.payment_success_stream(_changes(spark, root), details, _store(spark, root),
+    details = _details_stream(spark, _detail_folder(spark, src, base))
+    paid = facts.payment_success_stream(src.changes(), details, src.store(),
                                         upper=PAYMENT_UPPER)
     run_to_files(paid, f"{base}/out", f"{base}/ck")
     return spark.read.parquet(f"{base}/out").select(*batch_facts.PAYMENT_COLUMNS)
 
 
-def stream_order_cancel_fact(spark, root) -> DataFrame:
+def stream_order_cancel_fact(spark, root, sources: Sources | None = None) -> DataFrame:
     """Lines of orders cancelled while unpaid, within a time bound."""
+    src = _sources(spark, root, sources)
     base = _run(spark, "stream_order_cancel_fact")
-    details = _details_stream(spark, _detail_folder(spark, root, base))
-    run_to_files(facts.order_cancel_stream(_changes(spark, root), details, bound=CANCEL_BOUND),
+    details = _details_stream(spark, _detail_folder(spark, src, base))
+    run_to_files(facts.order_cancel_stream(src.changes(), details, bound=CANCEL_BOUND),
                  f"{base}/out", f"{base}/ck")
     return spark.read.parquet(f"{base}/out").select(*batch_facts.ORDER_CANCEL_COLUMNS)
 
 
-def _refund_folder(spark, root, base: str) -> str:
+def _refund_folder(spark, src: Sources, base: str) -> str:
     out = f"{base}/refunds"
-    run_to_files(facts.order_refund_stream(_changes(spark, root), _store(spark, root), bound=REFUND_BOUND),
+    run_to_files(facts.order_refund_stream(src.changes(), src.store(), bound=REFUND_BOUND),
                  out, f"{base}/ck_refunds")
     return out
 
 
-def stream_order_refund_fact(spark, root) -> DataFrame:
+def stream_order_refund_fact(spark, root, sources: Sources | None = None) -> DataFrame:
     """Refund requests joined to their order's refund transition, within a bound."""
+    src = _sources(spark, root, sources)
     base = _run(spark, "stream_order_refund_fact")
-    return spark.read.parquet(_refund_folder(spark, root, base)).select(*batch_facts.REFUND_COLUMNS)
+    return spark.read.parquet(_refund_folder(spark, src, base)).select(*batch_facts.REFUND_COLUMNS)
 
 
-def stream_refund_success_fact(spark, root) -> DataFrame:
+def stream_refund_success_fact(spark, root, sources: Sources | None = None) -> DataFrame:
     """Completed refunds joined within a bound."""
+    src = _sources(spark, root, sources)
     base = _run(spark, "stream_refund_success_fact")
-    run_to_files(facts.refund_success_stream(_changes(spark, root), _store(spark, root), bound=REFUND_BOUND),
+    run_to_files(facts.refund_success_stream(src.changes(), src.store(), bound=REFUND_BOUND),
                  f"{base}/out", f"{base}/ck")
     return spark.read.parquet(f"{base}/out").select(*batch_facts.REFUND_SUCCESS_COLUMNS)
 
@@ -152,27 +185,30 @@ def _summary(spark, df: DataFrame, base: str, columns: list[str]) -> DataFrame:
     return spark.read.schema(df.schema).parquet(f"{base}/out").select(*columns)
 
 
-def stream_keyword_window(spark, root) -> DataFrame:
+def stream_keyword_window(spark, root, sources: Sources | None = None) -> DataFrame:
     """Searches per keyword in closed 5-second windows."""
+    src = _sources(spark, root, sources)
     base = _run(spark, "stream_keyword_window")
-    df = summaries.keyword_window_stream(table_stream(spark, root, "app_log"))
+    df = summaries.keyword_window_stream(src.log())
     return _summary(spark, df, base, ["stt", "edt", "cur_date", "keyword", "keyword_count"])
 
 
-def stream_province_order_window(spark, root) -> DataFrame:
+def stream_province_order_window(spark, root, sources: Sources | None = None) -> DataFrame:
     """Orders and amount per province in closed 5-second windows."""
+    src = _sources(spark, root, sources)
     base = _run(spark, "stream_province_order_window")
-    details = _details_stream(spark, _detail_folder(spark, root, base))
-    df = summaries.province_window_stream(details, _store(spark, root))
+    details = _details_stream(spark, _detail_folder(spark, src, base))
+    df = summaries.province_window_stream(details, src.store())
     return _summary(spark, df, base, ["stt", "edt", "cur_date", "province_id", "province_name",
                                       "order_count", "order_amount"])
 
 
-def stream_sku_order_window(spark, root) -> DataFrame:
+def stream_sku_order_window(spark, root, sources: Sources | None = None) -> DataFrame:
     """Amounts per sku in closed 10-second windows, named after aggregation."""
+    src = _sources(spark, root, sources)
     base = _run(spark, "stream_sku_order_window")
-    details = _details_stream(spark, _detail_folder(spark, root, base))
-    return _summary(spark, summaries.sku_window_stream(details, _store(spark, root)), base, SKU_WINDOW_COLUMNS)
+    details = _details_stream(spark, _detail_folder(spark, src, base))
+    return _summary(spark, summaries.sku_window_stream(details, src.store()), base, SKU_WINDOW_COLUMNS)
 
 
 REFUND_SCHEMA = ("id string, user_id string, order_id string, sku_id string, province_id string, "
@@ -181,36 +217,40 @@ REFUND_SCHEMA = ("id string, user_id string, order_id string, sku_id string, pro
                  "refund_num bigint, refund_amount decimal(18,2), ts bigint, seq bigint, status_seq bigint")
 
 
-def stream_refund_window(spark, root) -> DataFrame:
+def stream_refund_window(spark, root, sources: Sources | None = None) -> DataFrame:
     """Refunded orders per user, trademark and category in closed 10-second windows."""
+    src = _sources(spark, root, sources)
     base = _run(spark, "stream_refund_window")
-    refunds = folder_stream(spark, _refund_folder(spark, root, base), REFUND_SCHEMA)
-    return _summary(spark, summaries.refund_window_stream(refunds, _store(spark, root)), base,
+    refunds = folder_stream(spark, _refund_folder(spark, src, base), REFUND_SCHEMA)
+    return _summary(spark, summaries.refund_window_stream(refunds, src.store()), base,
                     REFUND_WINDOW_COLUMNS)
 
 
-def stream_user_register_window(spark, root) -> DataFrame:
+def stream_user_register_window(spark, root, sources: Sources | None = None) -> DataFrame:
     """Registrations in closed 5-second windows of creation time."""
+    src = _sources(spark, root, sources)
     base = _run(spark, "stream_user_register_window")
     rules = current_fact_rules(read_table(spark, root, "fact_rules"))
-    routed = batch_facts.route(_changes(spark, root), rules)
+    routed = batch_facts.route(src.changes(), rules)
     df = summaries.register_window_stream(routed)
     return _summary(spark, df, base, ["stt", "edt", "cur_date", "register_ct"])
 
 
-def stream_order_users_window(spark, root) -> DataFrame:
+def stream_order_users_window(spark, root, sources: Sources | None = None) -> DataFrame:
     """Daily unique and first-time buyers in closed 5-second windows."""
+    src = _sources(spark, root, sources)
     base = _run(spark, "stream_order_users_window")
-    details = _details_stream(spark, _detail_folder(spark, root, base))
+    details = _details_stream(spark, _detail_folder(spark, src, base))
     df = summaries.first_time_users_stream(details, "user_id", "order_unique_user_count", "order_new_user_count")
     return _summary(spark, df, base, ["stt", "edt", "cur_date", "order_unique_user_count", "order_new_user_count"])
 
 
-def stream_payment_users_window(spark, root) -> DataFrame:
+def stream_payment_users_window(spark, root, sources: Sources | None = None) -> DataFrame:
     """Daily unique and first-time payers in closed 5-second windows."""
+    src = _sources(spark, root, sources)
     base = _run(spark, "stream_payment_users_window")
-    details = _details_stream(spark, _detail_folder(spark, root, base))
-    paid = facts.payment_success_stream(_changes(spark, root), details, _store(spark, root), upper=PAYMENT_UPPER)
+    details = _details_stream(spark, _detail_folder(spark, src, base))
+    paid = facts.payment_success_stream(src.changes(), details, src.store(), upper=PAYMENT_UPPER)
     run_to_files(paid, f"{base}/payments", f"{base}/ck_payments")
     payments = folder_stream(spark, f"{base}/payments", spark.read.parquet(f"{base}/payments").schema)
     df = summaries.first_time_users_stream(payments, "user_id", "payment_suc_unique_user_count",
@@ -219,31 +259,35 @@ def stream_payment_users_window(spark, root) -> DataFrame:
                                       "payment_suc_new_user_count"])
 
 
-def stream_cart_add_uu_window(spark, root) -> DataFrame:
+def stream_cart_add_uu_window(spark, root, sources: Sources | None = None) -> DataFrame:
     """Daily unique cart users in closed 5-second windows."""
+    src = _sources(spark, root, sources)
     base = _run(spark, "stream_cart_add_uu_window")
-    facts.cart_add_stream(_changes(spark, root), f"{base}/adds", f"{base}/ck_adds")
+    facts.cart_add_stream(src.changes(), f"{base}/adds", f"{base}/ck_adds")
     adds = folder_stream(spark, f"{base}/adds", spark.read.parquet(f"{base}/adds").schema)
     return _summary(spark, summaries.cart_add_uu_stream(adds), base, ["stt", "edt", "cur_date", "cart_add_uu_ct"])
 
 
-def stream_user_login_window(spark, root) -> DataFrame:
+def stream_user_login_window(spark, root, sources: Sources | None = None) -> DataFrame:
     """Daily unique and returning logged-in users in closed 5-second windows."""
+    src = _sources(spark, root, sources)
     base = _run(spark, "stream_user_login_window")
-    df = summaries.user_login_stream(table_stream(spark, root, "app_log"))
+    df = summaries.user_login_stream(src.log())
     return _summary(spark, df, base, ["stt", "edt", "cur_date", "back_ct", "uu_ct"])
 
 
-def stream_home_detail_uv_window(spark, root) -> DataFrame:
+def stream_home_detail_uv_window(spark, root, sources: Sources | None = None) -> DataFrame:
     """Daily unique devices on home and detail pages in closed 5-second windows."""
+    src = _sources(spark, root, sources)
     base = _run(spark, "stream_home_detail_uv_window")
-    df = summaries.home_detail_uv_stream(table_stream(spark, root, "app_log"))
+    df = summaries.home_detail_uv_stream(src.log())
     return _summary(spark, df, base, ["stt", "edt", "cur_date", "home_uv_ct", "good_detail_uv_ct"])
 
 
-def stream_traffic_window(spark, root) -> DataFrame:
+def stream_traffic_window(spark, root, sources: Sources | None = None) -> DataFrame:
     """Visitors, sessions, views and duration per group in closed 5-second windows."""
+    src = _sources(spark, root, sources)
     base = _run(spark, "stream_traffic_window")
-    df = summaries.traffic_window_stream(table_stream(spark, root, "app_log"))
+    df = summaries.traffic_window_stream(src.log())
     return _summary(spark, df, base, ["stt", "edt", "cur_date", "vc", "ch", "ar", "is_new",
                                       "uv_ct", "sv_ct", "pv_ct", "dur_sum"])
