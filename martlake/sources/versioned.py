@@ -63,7 +63,8 @@ class VersionedTable:
 class BucketedTable:
     """A keyed table whose merges rewrite only the buckets they touch.
 
-    Rows live in ``buckets`` hash buckets of their key. A merge reads the
+    Rows live in ``buckets`` hash buckets of their key; choose the count so a
+    bucket holds at most a few million keys (it is fixed when the table is made). A merge reads the
     current files of the touched buckets only, writes their new contents under
     a new version folder, and then appends one log entry per touched bucket;
     the newest entry of each bucket names its current folder (or none when the
@@ -71,7 +72,7 @@ class BucketedTable:
     merge costs in proportion to the keys it changes, not to the table.
     """
 
-    def __init__(self, spark: SparkSession, base: str, key: list[str], buckets: int = 256):
+    def __init__(self, spark: SparkSession, base: str, key: list[str], buckets: int = 64):
         self.spark = spark
         self.base = base.rstrip("/")
         self.key = key
@@ -118,12 +119,15 @@ class BucketedTable:
         if not touched:
             return []
         current = self.read(touched)
-        merged = merge_fn(current, updates).withColumn("bucket", bucket)
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        folder = f"{self.base}/data/version={version}"
-        merged.write.mode("errorifexists").partitionBy("bucket").parquet(folder)
-        written = {r.bucket for r in self.spark.read.parquet(folder).select("bucket").distinct().collect()} \
-            if merged.limit(1).count() else set()
+        # One task per touched bucket, so each bucket is one file per version.
+        merged = merge_fn(current, updates).withColumn("bucket", bucket).repartition("bucket").persist()
+        try:
+            written = {r.bucket for r in merged.select("bucket").distinct().collect()}
+            version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+            folder = f"{self.base}/data/version={version}"
+            merged.write.mode("errorifexists").partitionBy("bucket").parquet(folder)
+        finally:
+            merged.unpersist()
         entries = [(version, b, f"{folder}/bucket={b}" if b in written else None, batch_id) for b in touched]
         log = self.spark.createDataFrame(entries, "version string, bucket int, path string, batch_id long")
         log.coalesce(1).write.mode("append").parquet(self.log_path)

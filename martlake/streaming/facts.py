@@ -128,7 +128,7 @@ STATE_SCHEMA = ("sink_table string, row_key string, cells map<string,string>, de
 
 
 def dim_sync_stream(changes: DataFrame, store_path: str, rules_path: str, state_base: str,
-                    checkpoint: str, rejects_out: str | None = None, buckets: int = 256) -> BucketedTable:
+                    checkpoint: str, rejects_out: str | None = None, buckets: int = 64) -> BucketedTable:
     """Apply each micro-batch of changes to the dimension tables.
 
     The state is a bucketed table keyed by (sink_table, row_key): a batch

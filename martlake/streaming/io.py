@@ -109,15 +109,20 @@ class BatchSink:
         self.base = base.rstrip("/")
         self.commits = f"{self.base}/_commits"
         self.data = f"{self.base}/data"
+        self._known: dict[int, str] | None = None
 
     def committed(self) -> dict[int, str]:
-        try:
-            rows = self.spark.read.schema("batch_id long, attempt string").parquet(self.commits).collect()
-        except Exception as exc:  # no batch has been committed yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return {}
-            raise
-        return {r.batch_id: r.attempt for r in rows}
+        """Committed batches. Read once, then kept up to date by ``write``: micro-batches of
+        one query run one at a time, and a restarted query reads the log afresh."""
+        if self._known is None:
+            try:
+                rows = self.spark.read.schema("batch_id long, attempt string").parquet(self.commits).collect()
+                self._known = {r.batch_id: r.attempt for r in rows}
+            except Exception as exc:  # no batch has been committed yet
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+                self._known = {}
+        return self._known
 
     def write(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> bool:
         if batch_id in self.committed():
@@ -130,6 +135,7 @@ class BatchSink:
         writer.parquet(path)
         mark = self.spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
         mark.coalesce(1).write.mode("append").parquet(self.commits)
+        self.committed()[batch_id] = attempt
         return True
 
     def read(self, schema=None) -> DataFrame | None:

@@ -33,7 +33,7 @@ def _keep_first(current: DataFrame | None, seen: DataFrame) -> DataFrame:
 
 
 def log_split_stream(log: DataFrame, out_base: str, checkpoint: str,
-                     buckets: int = 256) -> dict[str, BatchSink]:
+                     buckets: int = 64) -> dict[str, BatchSink]:
     spark = log.sparkSession
     state = BucketedTable(spark, f"{out_base}/_first_new_day", ["_mid"], buckets)
     names = list(logs.SPLIT_OUTPUTS) + ["log_rejects"]
@@ -50,10 +50,11 @@ def log_split_stream(log: DataFrame, out_base: str, checkpoint: str,
             firsts = state.read(touched) if touched else None
             if firsts is None:
                 firsts = seen.limit(0)
-            repaired = logs.repair_is_new(valid, firsts)
+            repaired = logs.repair_is_new(valid, firsts).persist()
             for name, build in logs.SPLIT_OUTPUTS.items():
                 sinks[name].write(build(repaired), batch_id)
             sinks["log_rejects"].write(logs.log_rejects(rows), batch_id)
+            repaired.unpersist()
             seen.unpersist()
         finally:
             rows.unpersist()
