@@ -46,28 +46,33 @@ def dimension_rejects(changes: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def apply_changes(store: DataFrame, live_tables: DataFrame, routed: DataFrame) -> DataFrame:
-    """Rows of the dimension tables after applying ``routed`` changes on top of ``store``."""
+    """Rows of the dimension tables after applying ``routed`` changes on top of ``store``.
+
+    Stored rows no change touches pass through whole; only touched rows are
+    split into cells and merged, so the work follows the changes, not the
+    size of the store.
+    """
     pos = F.struct("ts", "seq")
     per_row = routed.groupBy(*KEYS).agg(
         F.max_by("type", pos).alias("last_type"),
         F.max(F.when(F.col("type") == "delete", pos)).alias("del_pos"))
     base = store.join(F.broadcast(live_tables), "sink_table", "left_semi").select(*KEYS, "cells")
-    deleted = per_row.where(F.col("del_pos").isNotNull()).select(*KEYS)
-    base_cells = (base.join(deleted, KEYS, "left_anti")
-                  .select(*KEYS, F.explode("cells").alias("k", "v"),
-                          F.lit(_FIRST).alias("ts"), F.lit(_FIRST).alias("seq")))
+    untouched = base.join(per_row.select(*KEYS), KEYS, "left_anti")
+    touched = base.join(per_row.where(F.col("del_pos").isNull()).select(*KEYS), KEYS, "left_semi")
+    base_cells = touched.select(*KEYS, F.explode("cells").alias("k", "v"),
+                                F.lit(_FIRST).alias("ts"), F.lit(_FIRST).alias("seq"))
     puts = (routed.where(F.col("type") != "delete")
-            .join(per_row.select(*KEYS, "del_pos"), KEYS, "left")
+            .join(per_row.select(*KEYS, "del_pos"), KEYS)
             .where(F.col("del_pos").isNull() | (pos > F.col("del_pos")))
             .select(*KEYS, F.explode("kept").alias("k", "v"), "ts", "seq")
             .where(F.col("v").isNotNull()))
     cells = (base_cells.unionByName(puts).groupBy(*KEYS, "k")
              .agg(F.max_by("v", pos).alias("v"))
              .groupBy(*KEYS).agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("cells")))
-    rows = (base.select(*KEYS).join(per_row.select(*KEYS, "last_type"), KEYS, "full")
-            .where(F.col("last_type").isNull() | (F.col("last_type") != "delete")).select(*KEYS))
     empty = F.create_map().cast("map<string,string>")
-    return rows.join(cells, KEYS, "left").select(*KEYS, F.coalesce("cells", empty).alias("cells"))
+    changed = (per_row.where(F.col("last_type") != "delete").select(*KEYS)
+               .join(cells, KEYS, "left").select(*KEYS, F.coalesce("cells", empty).alias("cells")))
+    return untouched.unionByName(changed)
 
 
 def dim_sync(store: DataFrame, rules_log: DataFrame, changes: DataFrame) -> DataFrame:
