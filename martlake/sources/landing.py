@@ -41,3 +41,13 @@ def land_changes(changes: DataFrame, target: VersionedTable, rejects: VersionedT
     """
     rejects.publish(landing_rejects(changes))
     return target.publish(landed_records(changes), partition_by=["table"])
+
+
+def as_changes(landed: DataFrame, database: str = BUSINESS_DB) -> DataFrame:
+    """Landed records in the change-record shape the fact plans read.
+
+    The fact plans' filters on ``table`` then prune the landed table's
+    partitions, so each job reads only the source tables it joins.
+    """
+    return landed.withColumn("database", F.lit(database)).select(
+        "database", "table", "type", "ts", "data", "old", "seq")

@@ -89,3 +89,14 @@ def test_dated_report_prunes_stored_summary(spark, scratch):
         report.explain("formatted")
     assert "PartitionFilters: [isnotnull(cur_date" in buf.getvalue()
     assert spark_rows(report) == spark_rows(reports.total_amount_report(window, jobs.REPORT_DAY))
+
+
+def test_fact_plans_read_the_landed_table_by_partition(spark, scratch):
+    from martlake.sources.landing import as_changes
+    landed = spark.read.parquet(sinks.write_landing(_t(spark, "db_changes"), scratch))
+    details = facts.order_detail_fact(as_changes(landed))
+    assert sorted(spark_rows(details), key=repr) == sorted(spark_rows(jobs.order_detail_fact(spark, _root())), key=repr)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        details.explain("formatted")
+    assert "PartitionFilters: [isnotnull(table" in buf.getvalue()
