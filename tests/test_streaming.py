@@ -150,3 +150,28 @@ def logs_uu(spark):
     from martlake.plans import summaries as batch_summaries
     pages = batch_logs.page_output(batch_logs.repaired_records(read_table(spark, _root(), "app_log")))
     return batch_summaries.user_login_window(pages).select("uu_ct")
+
+
+def test_closed_window_drops_a_late_row(spark, scratch):
+    """Micro-batches at 1 s, 60 s, 61 s, then 2 s; 5 s windows and delay: [0, 5) counts only the 1 s row."""
+    from decimal import Decimal
+
+    from martlake.streaming import summaries as stream_summaries
+    from martlake.streaming.io import run_to_files
+    store = read_table(spark, _root(), "dim_store")
+    topic = os.path.join(scratch, "details")
+    base_ts = 1772409600  # 2026-03-02 00:00:00 UTC
+    for i, offset in enumerate((1, 60, 61, 2)):
+        # Made-up order lines, one per micro-batch.
+        row = [(f"d{i}", f"o{i}", "s", "u", "p", None, None, None, "x", Decimal("1.00"), 1, None,
+                Decimal("1.00"), None, None, base_ts + offset)]
+        df = spark.createDataFrame(row, stream_facts.DETAIL_SCHEMA)
+        df.write.parquet(os.path.join(topic, f"part-{i}"))
+        stream = folder_stream(spark, f"{topic}/*", stream_facts.DETAIL_SCHEMA, max_files_per_trigger=1)
+        run_to_files(stream_summaries.province_window_stream(stream, store), f"{scratch}/out", f"{scratch}/ck",
+                     partition_by=["cur_date"])
+    got = {r.stt: r.order_count for r in spark.read.parquet(f"{scratch}/out").collect()}
+    # The 2 s row came after the watermark (61 s - 5 s) passed its window's end.
+    assert got["2026-03-02 00:00:00"] == 1
+    # [60 s, 65 s) is still open: nothing later has moved the watermark past 65 s.
+    assert "2026-03-02 00:01:00" not in got
