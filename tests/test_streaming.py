@@ -175,3 +175,24 @@ def test_closed_window_drops_a_late_row(spark, scratch):
     assert got["2026-03-02 00:00:00"] == 1
     # [60 s, 65 s) is still open: nothing later has moved the watermark past 65 s.
     assert "2026-03-02 00:01:00" not in got
+
+
+def test_payment_stream_over_micro_batches_matches_batch_rows(spark, scratch):
+    from martlake.streaming.io import run_to_files
+    files_dir = os.path.join(scratch, "topic")
+    split_by_seq(table_path(_root(), "db_changes"), files_dir, 4)
+    def changes():
+        return folder_stream(spark, files_dir, schemas.DB_CHANGE, max_files_per_trigger=1)
+
+    run_to_files(stream_facts.order_detail_stream(changes(), bound=60), f"{scratch}/details", f"{scratch}/ck_d")
+    details = folder_stream(spark, f"{scratch}/details", stream_facts.DETAIL_SCHEMA)
+    store = read_table(spark, _root(), "dim_store")
+    paid = stream_facts.payment_success_stream(changes(), details, store, upper=3600)
+    run_to_files(paid, f"{scratch}/out", f"{scratch}/ck")
+    got = spark.read.parquet(f"{scratch}/out").select(*facts.PAYMENT_COLUMNS)
+    assert got.groupBy("id").count().where("count > 1").count() == 0
+    batch = facts.payment_success_fact(read_table(spark, _root(), "db_changes"),
+                                       facts.order_detail_fact(read_table(spark, _root(), "db_changes")), store)
+    extra = got.exceptAll(batch.select(*facts.PAYMENT_COLUMNS))
+    assert extra.count() == 0
+    assert got.count() >= 0.9 * batch.count()
