@@ -22,7 +22,7 @@ from ..plans import facts as batch_facts
 from ..plans.dims import KEYS, routed_dimension_changes, dimension_rejects
 from ..sources.landing import LANDED_COLUMNS, landable
 from ..sources.versioned import BucketedTable
-from .io import BatchSink, once_per_seq, run_to_files
+from .io import BatchSink, once_per_seq, run_to_files, start
 
 # ---- stateless ---------------------------------------------------------
 
@@ -72,8 +72,8 @@ def routed_stream(changes: DataFrame, rules_path: str, out: str, checkpoint: str
 
 
 def _foreach(stream: DataFrame, fn, checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    query = start(stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+                  .trigger(availableNow=True), stream.sparkSession)
     query.awaitTermination()
 
 

@@ -9,6 +9,7 @@ batch ids and skips a batch it has already committed.
 
 from __future__ import annotations
 
+import contextlib
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,7 +60,7 @@ def to_kafka(records: DataFrame, servers: str, topic: str | None, checkpoint: st
               .option("checkpointLocation", checkpoint))
     if topic is not None:
         writer = writer.option("topic", topic)
-    return writer.start()
+    return start(writer, records.sparkSession)
 
 
 def once_per_seq(stream: DataFrame, horizon: int = 1_000_000) -> DataFrame:
@@ -80,6 +81,31 @@ def event_time(stream: DataFrame, seconds: str | Column, delay: str) -> DataFram
     return stream.withColumn("et", F.timestamp_seconds(col)).withWatermark("et", delay)
 
 
+@contextlib.contextmanager
+def state_partitions(spark: SparkSession):
+    """Start a stateful query with at most two state partitions per core.
+
+    A query fixes its number of state partitions (``spark.sql.shuffle.partitions``)
+    at its first start and keeps it in its checkpoint; more partitions than
+    cores only add state stores to open and commit in every micro-batch.
+    The session's own setting is restored once the query has started.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    cap = 2 * spark.sparkContext.defaultParallelism
+    if int(before) > cap:
+        spark.conf.set(key, str(cap))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def start(writer, spark: SparkSession):
+    with state_partitions(spark):
+        return writer.start()
+
+
 def run_to_files(df: DataFrame, out: str, checkpoint: str, partition_by: list[str] | None = None,
                  output_mode: str = "append", available_now: bool = True):
     """Run a streaming query into a Parquet file sink (exactly once) until the input is drained."""
@@ -89,7 +115,7 @@ def run_to_files(df: DataFrame, out: str, checkpoint: str, partition_by: list[st
         writer = writer.partitionBy(*partition_by)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    query = start(writer, df.sparkSession)
     if available_now:
         query.awaitTermination()
     return query

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import millis_time
 from ..plans import logs
 from ..sources.versioned import BucketedTable
-from .io import BatchSink, once_per_seq
+from .io import BatchSink, once_per_seq, start
 
 
 def first_claims(valid: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def log_split_stream(log: DataFrame, out_base: str, checkpoint: str,
         finally:
             rows.unpersist()
 
-    query = (once_per_seq(log).writeStream.foreachBatch(batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = start(once_per_seq(log).writeStream.foreachBatch(batch)
+                  .option("checkpointLocation", checkpoint).trigger(availableNow=True), spark)
     query.awaitTermination()
     return sinks
