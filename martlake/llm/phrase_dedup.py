@@ -28,6 +28,7 @@ WINDOW = 20
 PHRASE = 5
 MOST_RUNS = WINDOW - PHRASE + 1
 SHARD_RUNS = 20_000
+WHOLE = -1  # in place of a start: the text as a whole repeats an earlier one
 DOC = ["doc", "text_key"]
 
 
@@ -74,10 +75,16 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for begin, end, words in chunks(column(batch, "text")):
             found = Anchored(words)
-            rows = pa.array(found.doc)
+            order = np.lexsort((found.anchor, found.doc))
+            doc, anchor = found.doc[order], found.anchor[order]
+            fresh = np.ones(len(order), bool)
+            fresh[1:] = (doc[1:] != doc[:-1]) | (anchor[1:] != anchor[:-1])
+            first = np.flatnonzero(fresh)
+            times = np.add.reduceat(1 + found.repeats_within()[order], first) if len(first) else first
+            rows = pa.array(doc[first])
             yield pa.RecordBatch.from_arrays(
                 [column(batch, name).slice(begin, end - begin).take(rows) for name in DOC]
-                + [pa.array(found.anchor), pa.array(1 + found.repeats_within().astype(np.int32))], [*DOC, "anchor", "times"])
+                + [pa.array(anchor[first]), pa.array(times, pa.int32())], [*DOC, "anchor", "times"])
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,6 +174,7 @@ def _cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
         total = len(words)
         if repeats is not None and len(repeats):
             edges = np.zeros(total + 1, np.int32)
+            edges[0] = total >= WINDOW and any(x["start"] == WHOLE for x in repeats)
             for start, mask in {(x["start"], x["mask"]) for x in repeats}:
                 for run in range(MOST_RUNS):
                     if mask >> run & 1:
@@ -190,7 +198,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     their texts; rows equal in both are one document, and each gets its
     result. Texts under 20 words stay as they are.
 
-    An anchor with very many surroundings is split over shards by what its
+    A text that is equal to an earlier one is settled by that alone. An anchor with very many surroundings is split over shards by what its
     runs hold, and equal surroundings are reduced to their first before a
     shard sees them, so a passage in every document costs no more than others.
     """
@@ -199,10 +207,15 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(spread.whole_key(id_col).alias("doc"),
                        F.coalesce(text_col, F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     anchors = rows.mapInArrow(_anchors, "doc long, text_key long, anchor long, times int")
-    recurring = (anchors.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1")
+    recurring = (anchors.groupBy("anchor").agg(F.sum("times").alias("times"), F.max("times").alias("most"),
+                                               F.min("text_key").alias("one"), F.max("text_key").alias("other"))
+                 .where("most > 1 or one <> other")
                  .select("anchor", F.ceil(F.col("times") / SHARD_RUNS).cast("int").alias("shards")))
+    texts = rows.select(*DOC)
+    original = texts.groupBy("text_key").agg(F.min("doc").alias("original"), F.max("doc").alias("last")).where("original < last")
+    copies = texts.join(original, "text_key").where("doc > original").select(*DOC).distinct()
     by_doc = (anchors.join(recurring, "anchor").groupBy(*DOC)
-              .agg(F.collect_list(F.struct("anchor", "shards")).alias("recurring")))
+              .agg(F.collect_list(F.struct("anchor", "shards")).alias("recurring")).join(copies, DOC, "left_anti"))
     around = rows.join(by_doc, DOC).select(*DOC, "text", "recurring").mapInArrow(
         _surroundings, "doc long, text_key long, anchor long, shards int, shard int, start int, runs int, words binary")
     around = around.withColumn("content", F.xxhash64("words")).withColumn("place", F.struct(*DOC, "start"))
@@ -215,8 +228,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     everything = F.expr("shiftleft(1, runs) - 1")
     repeats = (around.drop("words").join(located, key)
                .withColumn("mask", F.when(F.col("place") == F.col("first"), F.col("mask")).otherwise(everything))
-               .where("mask != 0").groupBy(*DOC).agg(F.collect_list(F.struct("start", "mask")).alias("repeats")))
-    whole = docs.select(F.struct("*").alias("row"), spread.whole_key(id_col).alias("doc"), F.coalesce(text_col, F.lit("")).alias("text"))
-    whole = whole.withColumn("text_key", F.xxhash64("text"))
+               .where("mask != 0").select(*DOC, "start", "mask")
+               .union(copies.select(*DOC, F.lit(WHOLE), F.lit(0))).groupBy(*DOC).agg(F.collect_list(F.struct("start", "mask")).alias("repeats")))
     cut = F.pandas_udf(_cut, "n_words long, n_removed long, kept_sha256 string, kept string")
-    return whole.join(repeats, DOC, "left").select("row.*", cut("text", "repeats").alias(name))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    whole = docs.withColumns({"_doc": spread.whole_key(id_col), "_text_key": F.xxhash64(text)})
+    repeats = repeats.select(F.col("doc").alias("_doc"), F.col("text_key").alias("_text_key"), F.col("repeats").alias("_repeats"))
+    return (whole.join(repeats, ["_doc", "_text_key"], "left").withColumn(name, cut(text, "_repeats"))
+            .select(*docs.columns, name))
