@@ -27,6 +27,8 @@ STEP = 8
 BLOCKS = 16
 ITEMS = 2000
 ANSWER = 5
+# Words in more than this share of passages say nothing about their subject.
+EVERYDAY = 0.02
 
 
 def columns(words: Words) -> np.ndarray:
@@ -43,18 +45,20 @@ def steps(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pairs(words: Words, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Passages of 16 words, one every 8, and the sums of their words' vectors."""
+    """Passages of 16 words, one every 8, and the sums of their words' vectors; the last vector is zero."""
     starts, more = steps(words)
-    if not len(starts):
-        return starts, np.zeros((0, vectors.shape[1]), vectors.dtype)
-    sums = np.add.reduceat(vectors[columns(words)], starts, axis=0)
+    at = np.append(columns(words), np.full(STEP, COLUMNS))
+    ends = np.minimum(starts + STEP, words.first[np.searchsorted(words.first, starts, side="right")]) if len(starts) else starts
+    sums = np.zeros((len(starts), vectors.shape[1]), np.float32)
+    for i in range(STEP):
+        sums += vectors[np.where(starts + i < ends, at[starts + i], COLUMNS)]
     both = sums.copy()
     both[:-1][more[:-1]] += sums[1:][more[:-1]]
     return starts, both
 
 
 def _summed(texts: DataFrame, add, size: int) -> np.ndarray:
-    """The sum of ``add(words)`` over all texts, an array of ``size`` numbers.
+    """An array of ``size`` numbers to which ``add(words, array)`` has added its share for all texts.
 
     A task adds up its own texts, and there are only a few tasks per core, so
     what they send does not grow with the corpus; blocks of the array are then
@@ -66,7 +70,7 @@ def _summed(texts: DataFrame, add, size: int) -> np.ndarray:
         total = np.zeros(size)
         for batch in batches:
             for _, _, words in chunks(column(batch, "text"), MARKS):
-                total += add(words)
+                add(words, total)
         parts = [total[i * block:(i + 1) * block].astype("<f4").tobytes() for i in range(BLOCKS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array(parts, pa.binary())], ["block", "sums"])
 
@@ -88,30 +92,30 @@ def _summed(texts: DataFrame, add, size: int) -> np.ndarray:
 
 def latent_space(texts: DataFrame) -> np.ndarray:
     """For each column of hashed words its weighted place in the latent space of all passages of ``texts`` (text)."""
-    def seen(words: Words) -> np.ndarray:
-        starts, _ = steps(words)
-        passage = np.searchsorted(starts, np.arange(len(words.hashes)), side="right") // 2
-        counts = np.bincount(np.unique(passage * COLUMNS + columns(words)) % COLUMNS, minlength=COLUMNS).astype(float)
-        return np.concatenate([counts, [len(starts) / 2], np.zeros(BLOCKS - 1)])
+    def seen(words: Words, total: np.ndarray) -> None:  # a word hardly ever comes twice in a passage
+        total[:COLUMNS] += np.bincount(columns(words), minlength=COLUMNS)
+        total[COLUMNS] += len(steps(words)[0]) / 2
 
     counts = _summed(texts, seen, COLUMNS + BLOCKS)
-    weight = np.log((2 + counts[COLUMNS]) / (1 + np.minimum(counts[:COLUMNS], counts[COLUMNS]))).astype(np.float32)
-    probe = np.random.default_rng(17).normal(size=(COLUMNS, RANK)).astype(np.float32) * weight[:, None]
-
-    def sketch(words: Words) -> np.ndarray:
-        """Each passage's projection, added to the columns of its words: a power step of the decomposition."""
+    passages, counts = counts[COLUMNS], counts[:COLUMNS]
+    weight = np.log((2 + passages) / (1 + np.minimum(counts, passages))).astype(np.float32)
+    weight[counts > EVERYDAY * passages + 20] = 0
+    probe = np.random.default_rng(17).normal(size=(COLUMNS + 1, RANK)).astype(np.float32)
+    probe *= np.append(weight, 0)[:, None]
+
+    def sketch(words: Words, total: np.ndarray) -> None:
+        """Add each passage's projection to the columns of its words: a power step of the decomposition."""
         starts, sums = pairs(words, probe)
-        if not len(starts):
-            return np.zeros(COLUMNS * RANK)
-        sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-6)
         at = columns(words)
-        own = np.searchsorted(starts, np.arange(len(at)), side="right") - 1
-        return np.stack([np.bincount(at, weight[at] * side[own], COLUMNS) for side in sums.T], axis=1).ravel()
+        some = np.flatnonzero(weight[at])
+        own, at = np.searchsorted(starts, some, side="right") - 1, at[some]
+        for side, row in zip(np.ascontiguousarray(_unit(sums).T), total.reshape(RANK, COLUMNS), strict=True):
+            row += np.bincount(at, side[own], COLUMNS)
 
-    found = _summed(texts, sketch, COLUMNS * RANK).reshape(COLUMNS, RANK)
+    found = _summed(texts, sketch, COLUMNS * RANK).reshape(RANK, COLUMNS).T * weight[:, None]
     basis, _, _ = np.linalg.svd(found, full_matrices=False)
     # Places of one length keep the few directions of everyday words from making all passages alike.
-    return _unit(basis).astype(np.float32) * weight[:, None]
+    return np.append(_unit(basis) * weight[:, None], np.zeros((1, RANK)), axis=0).astype(np.float32)
 
 
 def in_order(places: dict[int, int], length: int, words: list[int]) -> int:
@@ -148,7 +152,7 @@ class Items:
             words = Words(np.frombuffer(data, np.uint8), np.array([0, len(data)]), MARKS)
             found.append(words.hashes.tolist())
             at = columns(words)
-            for start in sorted({*range(0, max(1, len(at) - 2 * STEP + 1), STEP), max(0, len(at) - 2 * STEP)}) if len(at) else ():
+            for start in sorted({*range(0, max(1, len(at) - 2 * STEP + 1), 2 * STEP), max(0, len(at) - 2 * STEP)}) if len(at) else ():
                 of.append(i)
                 vectors.append(space[at[start:start + 2 * STEP]].sum(axis=0))
         vectors = np.array(vectors, np.float32).reshape(-1, space.shape[1])
@@ -159,7 +163,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.55, least_order: float = 0.75,
+def leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.5, least_order: float = 0.75,
           least_with_answer: float = 0.6, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
           item_text_col: str = "text") -> DataFrame:
     """(id, item_id, word, cosine, in_order, answered) for each document and benchmark item that it holds.
