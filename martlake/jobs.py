@@ -52,6 +52,11 @@ def dim_sync(spark, root) -> DataFrame:
     return dims.dim_sync(t.dim_store, t.dim_rules, t.db_changes)
 
 
+def order_revision_deltas(spark, root) -> DataFrame:
+    """Revised order lines as deltas, first version whole and then changes, so that a sum counts each line once."""
+    return facts.order_revision_deltas(_in(spark, root).order_line_versions)
+
+
 def sku_dim_flat(spark, root) -> DataFrame:
     """Every sku with its spu, trademark and three category levels, ids and names."""
     return _sku_dim_flat(_in(spark, root).dim_store)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import MONEY, as_int, as_money, first_chars, has_key, keep_keys
 from ..operators import lookup
 from ..operators.cdc import business_changes, latest, once_per_seq, transition
+from ..operators.revisions import revision_deltas
 from ..operators.rules import current_fact_rules
 
 ORDER_DETAIL_COLUMNS = [
@@ -267,3 +268,19 @@ def order_detail_enriched(details: DataFrame, store: DataFrame) -> DataFrame:
     return (details.join(skus, "sku_id", "left")
             .join(lookup.province_names(store), "province_id", "left")
             .select(*ENRICHED_COLUMNS))
+
+
+REVISION_MEASURES = ["original_amount", "activity_reduce_amount", "coupon_reduce_amount", "order_amount"]
+
+
+def order_revision_deltas(versions: DataFrame) -> DataFrame:
+    """Order lines as an updating topic delivers them, turned into deltas that a summary can add up.
+
+    Redelivered copies share ``seq`` and count once. An amount that is missing or not a number is 0.
+    """
+    amounts = [as_money("order_price") * F.col("sku_num"), as_money("split_activity_amount"),
+               as_money("split_coupon_amount"), as_money("split_total_amount")]
+    rows = versions.dropDuplicates(["seq"]).select(
+        "detail_id", "seq", "sku_id", "ts",
+        *[amount.try_cast(MONEY).alias(name) for name, amount in zip(REVISION_MEASURES, amounts, strict=True)])
+    return revision_deltas(rows, "detail_id", REVISION_MEASURES, carried=("sku_id", "ts"))

@@ -8,6 +8,7 @@ visible partial output and running it again gives the same tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators.cdc import latest
 from .operators.rules import current_dim_rules
@@ -75,13 +76,19 @@ def write_log_split(log: DataFrame, base: str) -> dict[str, str]:
 
 def upsert_facts(table: BucketedTable, rows: DataFrame, key: str = "id") -> list[int]:
     """Upsert fact rows keyed by ``key`` into a bucketed table: the row with the highest
-    ts wins, a repeated run leaves one row per key, and only touched buckets are rewritten."""
+    ts wins, and of equal ones the row written now, as a line revised by a late coupon keeps its ts.
+    A repeated run leaves one row per key, and only touched buckets are rewritten."""
     def merge(current: DataFrame | None, new: DataFrame) -> DataFrame:
-        both = new if current is None else current.select(*new.columns).unionByName(new)
-        return latest(both, [key], ["ts"]).select(*new.columns)
+        both = new.withColumn("_run", F.lit(1))
+        if current is not None:
+            both = current.select(*new.columns, F.lit(0).alias("_run")).unionByName(both)
+        return latest(both, [key], ["ts", "_run"]).select(*new.columns)
     return table.merge(rows, merge)
 
 
-def append_summary(summary: DataFrame, path: str) -> None:
-    """Append window rows to a summary table partitioned by ``cur_date``."""
-    summary.write.mode("append").partitionBy("cur_date").parquet(path)
+def store_summary(summary: DataFrame, path: str) -> None:
+    """Store whole days of window rows in a summary table partitioned by ``cur_date``.
+
+    The days written replace those stored before, so a second run changes nothing."""
+    (summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("cur_date").parquet(path))

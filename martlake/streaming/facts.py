@@ -178,11 +178,22 @@ def _within(a: str, b: str, lower: int, upper: int):
             & (F.col(b) <= F.col(a) + F.expr(f"INTERVAL {upper} SECONDS")))
 
 
-def order_detail_stream(changes: DataFrame, bound: int = 10, delay: str = "5 seconds") -> DataFrame:
+def _timed(rows: DataFrame, name: str, delay: str) -> DataFrame:
+    """``rows`` with the watermarked column ``name``, which rows of the same query already carry."""
+    return rows if name in rows.columns else _side(rows, name.removesuffix("_et"), delay)
+
+
+def order_detail_stream(changes: DataFrame, bound: int = 10, delay: str = "5 seconds", discounts: bool = True,
+                        timed: bool = False) -> DataFrame:
     """Order lines joined to their order (inner) and activity and coupon (left), within ``bound`` seconds.
 
     A line is emitted once: when its order has arrived and the activity and
-    coupon have arrived or the watermark rules them out.
+    coupon have arrived or the watermark rules them out. A line without both
+    discounts is therefore late by the bounds of its joins. A step that
+    follows must stand in the same query, where Spark carries the watermark
+    through: ask for ``timed`` rows, which keep the event time ``d_et``.
+    Steps that need no activity or coupon leave both joins out with
+    ``discounts=False``.
     """
     d = F.col("data")
     rows = business_changes(changes, ["order_detail", "order_info", "order_detail_activity",
@@ -206,11 +217,15 @@ def order_detail_stream(changes: DataFrame, bound: int = 10, delay: str = "5 sec
     # sees one event-time column.
     lines = detail.join(order, (F.col("order_id") == F.col("o_order_id"))
                         & _within("d_et", "o_et", bound, bound)).drop("o_et")
+    columns = [*batch_facts.ORDER_DETAIL_COLUMNS, *["d_et"] * timed]
+    if not discounts:
+        kept = [c for c in columns if c not in ("activity_id", "activity_rule_id", "coupon_id")]
+        return lines.dropDuplicatesWithinWatermark(["id"]).select(*kept)
     lines = lines.join(activity, (F.col("a_id") == F.col("id"))
                        & _within("d_et", "a_et", bound, bound), "leftOuter").drop("a_et")
     lines = lines.join(coupon, (F.col("c_id") == F.col("id"))
                        & _within("d_et", "c_et", bound, bound), "leftOuter").drop("c_et")
-    return lines.dropDuplicatesWithinWatermark(["id"]).select(*batch_facts.ORDER_DETAIL_COLUMNS)
+    return lines.dropDuplicatesWithinWatermark(["id"]).select(*columns)
 
 
 DETAIL_SCHEMA = ("id string, order_id string, sku_id string, user_id string, province_id string, "
@@ -221,7 +236,8 @@ DETAIL_SCHEMA = ("id string, order_id string, sku_id string, user_id string, pro
 
 
 def payment_success_stream(changes: DataFrame, details: DataFrame, store: DataFrame,
-                           upper: int = 1200, lower: int = 900, delay: str = "5 seconds") -> DataFrame:
+                           upper: int = 1200, lower: int = 900, delay: str = "5 seconds",
+                           timed: bool = False) -> DataFrame:
     """Paid order lines: a line pairs with a payment of its order when
     ``pay_ts - upper <= line ts <= pay_ts + lower``."""
     d = F.col("data")
@@ -230,10 +246,11 @@ def payment_success_stream(changes: DataFrame, details: DataFrame, store: DataFr
         d["order_id"].alias("p_order_id"), d["user_id"].alias("user_id"),
         d["payment_type"].alias("payment_type_code"), d["callback_time"].alias("payment_time"), "ts")
     pays = lookup.name_code(_side(pays, "p", delay), store, "payment_type_code", "payment_type_name")
-    lines = _side(details.drop("user_id"), "d", delay).withColumnRenamed("ts", "d_ts")
+    lines = _timed(details.drop("user_id"), "d_et", delay).withColumnRenamed("ts", "d_ts")
     joined = lines.join(pays, (F.col("order_id") == F.col("p_order_id"))
-                        & _within("p_et", "d_et", upper, lower)).drop("p_et")
-    return joined.dropDuplicatesWithinWatermark(["id"]).select(*batch_facts.PAYMENT_COLUMNS)
+                        & _within("p_et", "d_et", upper, lower)).drop("d_et" if timed else "p_et")
+    kept = [c for c in batch_facts.PAYMENT_COLUMNS if c in joined.columns]  # lines may come without discounts
+    return joined.dropDuplicatesWithinWatermark(["id"]).select(*kept, *["p_et"] * timed)
 
 
 def order_cancel_stream(changes: DataFrame, details: DataFrame, bound: int = 3600,
@@ -244,7 +261,7 @@ def order_cancel_stream(changes: DataFrame, details: DataFrame, bound: int = 360
                         "order_info", "order_status", "1003", from_="1001").select(
         d["id"].alias("x_order_id"), d["operate_time"].alias("cancel_time"), "ts")
     cancel = _side(cancel, "x", delay)
-    lines = _side(details, "d", delay).drop("ts")
+    lines = _timed(details, "d_et", delay).drop("ts")
     joined = lines.join(cancel, (F.col("order_id") == F.col("x_order_id"))
                         & _within("d_et", "x_et", bound, bound)).drop("x_et")
     out = (joined.withColumn("date_id", first_chars("cancel_time", 10))
@@ -253,8 +270,10 @@ def order_cancel_stream(changes: DataFrame, details: DataFrame, bound: int = 360
 
 
 def order_refund_stream(changes: DataFrame, store: DataFrame, bound: int = 3600,
-                        delay: str = "5 seconds") -> DataFrame:
-    """Refund requests joined to their order's refund transitions within ``bound`` seconds."""
+                        delay: str = "5 seconds", timed: bool = False) -> DataFrame:
+    """Refund requests joined to their order's refund transitions within ``bound`` seconds.
+
+    ``timed`` rows keep the request's event time ``r_et`` for a step in the same query."""
     requests = _side(_request_rows(changes), "r", delay).dropDuplicatesWithinWatermark(["seq"])
     d = F.col("data")
     trans = transition(business_changes(changes, ["order_info"], ["update"]),
@@ -266,7 +285,7 @@ def order_refund_stream(changes: DataFrame, store: DataFrame, bound: int = 3600,
                            & _within("r_et", "t_et", bound, bound)).drop("t_et")
     named = lookup.name_code(joined, store, "refund_type_code", "refund_type_name")
     named = lookup.name_code(named, store, "refund_reason_type_code", "refund_reason_type_name")
-    return named.withColumn("date_id", first_chars("create_time", 10)).select(*batch_facts.REFUND_COLUMNS)
+    return named.withColumn("date_id", first_chars("create_time", 10)).select(*batch_facts.REFUND_COLUMNS, *["r_et"] * timed)
 
 
 def _request_rows(changes: DataFrame) -> DataFrame:

@@ -63,38 +63,30 @@ def to_kafka(records: DataFrame, servers: str, topic: str | None, checkpoint: st
     return start(writer, records.sparkSession)
 
 
-def once_per_seq(stream: DataFrame, horizon: int = 1_000_000) -> DataFrame:
-    """Drop redelivered copies of a record in a stream read in ``seq`` order.
+def once_per_seq(stream: DataFrame, horizon: str = "6 hours") -> DataFrame:
+    """Drop redelivered copies of a record.
 
-    Copies share ``seq``. The dedup state is bounded by a watermark on ``seq``
-    itself: a copy is recognised while it arrives within ``horizon``
-    positions of the original, and older keys are forgotten.
+    Copies share ``seq``. A copy is recognised while it arrives within
+    ``horizon`` of the original, by the clock of the micro-batches. Arrival
+    never runs backwards, so a record is kept however far its position lags
+    behind those of other topic partitions.
     """
-    return (stream.withColumn("_seq_pos", F.timestamp_seconds("seq"))
-            .withWatermark("_seq_pos", f"{horizon} seconds")
-            .dropDuplicatesWithinWatermark(["seq"]).drop("_seq_pos"))
-
-
-def event_time(stream: DataFrame, seconds: str | Column, delay: str) -> DataFrame:
-    """Add ``et`` from epoch seconds and a watermark ``delay`` behind the largest seen."""
-    col = F.col(seconds) if isinstance(seconds, str) else seconds
-    return stream.withColumn("et", F.timestamp_seconds(col)).withWatermark("et", delay)
+    return (stream.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", horizon)
+            .dropDuplicatesWithinWatermark(["seq"]).drop("_arrived"))
 
 
 @contextlib.contextmanager
 def state_partitions(spark: SparkSession):
-    """Start a stateful query with at most two state partitions per core.
+    """Start a query whose state has the session's number of shuffle partitions.
 
-    A query fixes its number of state partitions (``spark.sql.shuffle.partitions``)
-    at its first start and keeps it in its checkpoint; more partitions than
-    cores only add state stores to open and commit in every micro-batch.
-    The session's own setting is restored once the query has started.
+    A query fixes that number at its first start and keeps it in its
+    checkpoint. On a local master, where more stores than cores only cost time
+    in every micro-batch, it is limited to two per core while the query starts.
     """
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
-    cap = 2 * spark.sparkContext.defaultParallelism
-    if int(before) > cap:
-        spark.conf.set(key, str(cap))
+    if spark.sparkContext.master.startswith("local["):
+        spark.conf.set(key, str(min(int(before), 2 * spark.sparkContext.defaultParallelism)))
     try:
         yield
     finally:

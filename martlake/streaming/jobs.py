@@ -125,8 +125,9 @@ def _detail_folder(spark, src: Sources, base: str) -> str:
     return out
 
 
-def _details_stream(spark, folder: str) -> DataFrame:
-    return folder_stream(spark, folder, facts.DETAIL_SCHEMA)
+def _lines(src: Sources, discounts: bool = False) -> DataFrame:
+    """Order lines for a further step in the same query, so that none is late for it."""
+    return facts.order_detail_stream(src.changes(), bound=DETAIL_BOUND, discounts=discounts, timed=True)
 
 
 def stream_order_detail_fact(spark, root, sources: Sources | None = None) -> DataFrame:
@@ -140,8 +141,7 @@ def stream_payment_success_fact(spark, root, sources: Sources | None = None) ->
     """Paid order lines, joined within a time interval."""
     src = _sources(spark, root, sources)
     base = _run(spark, "stream_payment_success_fact")
-    details = _details_stream(spark, _detail_folder(spark, src, base))
-    paid = facts.payment_success_stream(src.changes(), details, src.store(),
+    paid = facts.payment_success_stream(src.changes(), _lines(src, discounts=True), src.store(),
                                         upper=PAYMENT_UPPER)
     run_to_files(paid, f"{base}/out", f"{base}/ck")
     return spark.read.parquet(f"{base}/out").select(*batch_facts.PAYMENT_COLUMNS)
@@ -151,24 +151,18 @@ def stream_order_cancel_fact(spark, root, sources: Sources | None = None) -> Dat
     """Lines of orders cancelled while unpaid, within a time bound."""
     src = _sources(spark, root, sources)
     base = _run(spark, "stream_order_cancel_fact")
-    details = _details_stream(spark, _detail_folder(spark, src, base))
-    run_to_files(facts.order_cancel_stream(src.changes(), details, bound=CANCEL_BOUND),
+    run_to_files(facts.order_cancel_stream(src.changes(), _lines(src, discounts=True), bound=CANCEL_BOUND),
                  f"{base}/out", f"{base}/ck")
     return spark.read.parquet(f"{base}/out").select(*batch_facts.ORDER_CANCEL_COLUMNS)
 
 
-def _refund_folder(spark, src: Sources, base: str) -> str:
-    out = f"{base}/refunds"
-    run_to_files(facts.order_refund_stream(src.changes(), src.store(), bound=REFUND_BOUND),
-                 out, f"{base}/ck_refunds")
-    return out
-
-
 def stream_order_refund_fact(spark, root, sources: Sources | None = None) -> DataFrame:
     """Refund requests joined to their order's refund transition, within a bound."""
     src = _sources(spark, root, sources)
     base = _run(spark, "stream_order_refund_fact")
-    return spark.read.parquet(_refund_folder(spark, src, base)).select(*batch_facts.REFUND_COLUMNS)
+    refunds = facts.order_refund_stream(src.changes(), src.store(), bound=REFUND_BOUND)
+    run_to_files(refunds, f"{base}/out", f"{base}/ck")
+    return spark.read.parquet(f"{base}/out").select(*batch_facts.REFUND_COLUMNS)
 
 
 def stream_refund_success_fact(spark, root, sources: Sources | None = None) -> DataFrame:
@@ -197,7 +191,7 @@ def stream_province_order_window(spark, root, sources: Sources | None = None) ->
     """Orders and amount per province in closed 5-second windows."""
     src = _sources(spark, root, sources)
     base = _run(spark, "stream_province_order_window")
-    details = _details_stream(spark, _detail_folder(spark, src, base))
+    details = _lines(src)
     df = summaries.province_window_stream(details, src.store())
     return _summary(spark, df, base, ["stt", "edt", "cur_date", "province_id", "province_name",
                                       "order_count", "order_amount"])
@@ -207,21 +201,15 @@ def stream_sku_order_window(spark, root, sources: Sources | None = None) -> Data
     """Amounts per sku in closed 10-second windows, named after aggregation."""
     src = _sources(spark, root, sources)
     base = _run(spark, "stream_sku_order_window")
-    details = _details_stream(spark, _detail_folder(spark, src, base))
+    details = _lines(src)
     return _summary(spark, summaries.sku_window_stream(details, src.store()), base, SKU_WINDOW_COLUMNS)
 
 
-REFUND_SCHEMA = ("id string, user_id string, order_id string, sku_id string, province_id string, "
-                 "date_id string, create_time string, refund_type_code string, refund_type_name string, "
-                 "refund_reason_type_code string, refund_reason_type_name string, refund_reason_txt string, "
-                 "refund_num bigint, refund_amount decimal(18,2), ts bigint, seq bigint, status_seq bigint")
-
-
 def stream_refund_window(spark, root, sources: Sources | None = None) -> DataFrame:
     """Refunded orders per user, trademark and category in closed 10-second windows."""
     src = _sources(spark, root, sources)
     base = _run(spark, "stream_refund_window")
-    refunds = folder_stream(spark, _refund_folder(spark, src, base), REFUND_SCHEMA)
+    refunds = facts.order_refund_stream(src.changes(), src.store(), bound=REFUND_BOUND, timed=True)
     return _summary(spark, summaries.refund_window_stream(refunds, src.store()), base,
                     REFUND_WINDOW_COLUMNS)
 
@@ -240,7 +228,7 @@ def stream_order_users_window(spark, root, sources: Sources | None = None) -> Da
     """Daily unique and first-time buyers in closed 5-second windows."""
     src = _sources(spark, root, sources)
     base = _run(spark, "stream_order_users_window")
-    details = _details_stream(spark, _detail_folder(spark, src, base))
+    details = _lines(src)
     df = summaries.first_time_users_stream(details, "user_id", "order_unique_user_count", "order_new_user_count")
     return _summary(spark, df, base, ["stt", "edt", "cur_date", "order_unique_user_count", "order_new_user_count"])
 
@@ -249,10 +237,8 @@ def stream_payment_users_window(spark, root, sources: Sources | None = None) ->
     """Daily unique and first-time payers in closed 5-second windows."""
     src = _sources(spark, root, sources)
     base = _run(spark, "stream_payment_users_window")
-    details = _details_stream(spark, _detail_folder(spark, src, base))
-    paid = facts.payment_success_stream(src.changes(), details, src.store(), upper=PAYMENT_UPPER)
-    run_to_files(paid, f"{base}/payments", f"{base}/ck_payments")
-    payments = folder_stream(spark, f"{base}/payments", spark.read.parquet(f"{base}/payments").schema)
+    payments = facts.payment_success_stream(src.changes(), _lines(src), src.store(),
+                                            upper=PAYMENT_UPPER, timed=True)
     df = summaries.first_time_users_stream(payments, "user_id", "payment_suc_unique_user_count",
                                            "payment_suc_new_user_count")
     return _summary(spark, df, base, ["stt", "edt", "cur_date", "payment_suc_unique_user_count",

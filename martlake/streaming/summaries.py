@@ -29,6 +29,14 @@ def _closed(rows: DataFrame, et: str, delay: str | None, size: str, keys: list[s
     return grouped.select(*labels("w"), *keys, *names)
 
 
+def _timed(rows: DataFrame, delay: str, *carried: str) -> DataFrame:
+    """Event time ``et``: the watermarked column that rows of the same query carry, or else from ``ts``."""
+    for name in carried:
+        if name in rows.columns:
+            return rows.withColumnRenamed(name, "et")
+    return rows.withColumn("et", seconds_time("ts")).withWatermark("et", delay)
+
+
 def keyword_window_stream(log: DataFrame, size: str = "5 seconds", delay: str = "5 seconds") -> DataFrame:
     """Searches per keyword in closed windows; copies of a record count once."""
     pages = log.where(logs.is_valid() & F.col("start").isNull() & F.col("page").isNotNull()
@@ -43,8 +51,8 @@ def keyword_window_stream(log: DataFrame, size: str = "5 seconds", delay: str =
 def province_window_stream(details: DataFrame, store: DataFrame, size: str = "5 seconds",
                            delay: str = "5 seconds") -> DataFrame:
     """Distinct orders (an exact set per window) and amount per province."""
-    rows = details.withColumn("et", seconds_time("ts"))
-    s = _closed(rows, "et", delay, size, ["province_id"], [
+    rows = _timed(details, delay, "d_et")
+    s = _closed(rows, "et", None, size, ["province_id"], [
         F.size(F.collect_set("order_id")).cast("bigint").alias("order_count"),
         money_sum("split_total_amount").alias("order_amount")])
     return (s.join(lookup.province_names(store), "province_id", "left")
@@ -53,8 +61,8 @@ def province_window_stream(details: DataFrame, store: DataFrame, size: str = "5
 
 def sku_window_stream(details: DataFrame, store: DataFrame, size: str = "10 seconds",
                       delay: str = "10 seconds") -> DataFrame:
-    rows = details.withColumn("et", seconds_time("ts"))
-    amounts = _closed(rows, "et", delay, size, ["sku_id"], [
+    rows = _timed(details, delay, "d_et")
+    amounts = _closed(rows, "et", None, size, ["sku_id"], [
         money_sum(F.col("order_price") * F.col("sku_num")).alias("original_amount"),
         money_sum(F.coalesce("split_activity_amount", F.lit(0).cast(MONEY))).alias("activity_reduce_amount"),
         money_sum(F.coalesce("split_coupon_amount", F.lit(0).cast(MONEY))).alias("coupon_reduce_amount"),
@@ -64,8 +72,8 @@ def sku_window_stream(details: DataFrame, store: DataFrame, size: str = "10 seco
 
 def refund_window_stream(refunds: DataFrame, store: DataFrame, size: str = "10 seconds",
                          delay: str = "10 seconds") -> DataFrame:
-    rows = batch.refund_keys(refunds, store).withColumn("et", seconds_time("ts"))
-    counts = _closed(rows, "et", delay, size, ["user_id", "trademark_id", "category3_id"], [
+    rows = batch.refund_keys(_timed(refunds, delay, "r_et"), store)
+    counts = _closed(rows, "et", None, size, ["user_id", "trademark_id", "category3_id"], [
         F.size(F.collect_set("order_id")).cast("bigint").alias("refund_count")])
     return batch.name_refund_groups(counts, store)
 
@@ -90,8 +98,8 @@ def first_time_users_stream(rows: DataFrame, key: str, unique_name: str, new_nam
     # Facts carry no arrival position; rows tied in time fall in the same window anyway.
     if "seq" not in rows.columns:
         rows = rows.withColumn("seq", F.lit(0).cast("bigint"))
-    prepared = (rows.where(F.col(key).isNotNull()).withColumn("et", seconds_time("ts"))
-                .withColumn("tag", F.lit(None).cast("string")).withWatermark("et", delay))
+    prepared = (_timed(rows, delay, "d_et", "p_et").where(F.col(key).isNotNull())
+                .withColumn("tag", F.lit(None).cast("string")))
     flags = daily_firsts(prepared, [key])
     return _flag_counts(flags, size, [F.count(F.lit(1)).alias(unique_name),
                                       F.count(F.when(F.col("is_new"), 1)).alias(new_name)])

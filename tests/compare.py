@@ -10,7 +10,7 @@ import duckdb
 from pyspark.sql import Row
 
 INPUTS = ["db_changes", "app_log", "dim_store", "dim_rules", "fact_rules", "topic_messages",
-          "search_vocab"]
+          "search_vocab", "order_line_versions"]
 
 
 def canon(v):

@@ -81,7 +81,9 @@ def test_landing_quarantines_and_partitions_by_table(spark, scratch):
 def test_dated_report_prunes_stored_summary(spark, scratch):
     path = f"{scratch}/province_order_window"
     window = summaries.province_order_window(facts.order_detail_fact(_t(spark, "db_changes")), _t(spark, "dim_store"))
-    sinks.append_summary(window, path)
+    sinks.store_summary(window, path)
+    sinks.store_summary(window, path)  # a second run changes nothing
+    assert spark.read.parquet(path).count() == window.count()
     stored = spark.read.parquet(path)
     report = reports.total_amount_report(stored, jobs.REPORT_DAY)
     buf = io.StringIO()

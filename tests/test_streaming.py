@@ -196,3 +196,49 @@ def test_payment_stream_over_micro_batches_matches_batch_rows(spark, scratch):
     extra = got.exceptAll(batch.select(*facts.PAYMENT_COLUMNS))
     assert extra.count() == 0
     assert got.count() >= 0.9 * batch.count()
+
+
+def test_no_on_time_order_is_lost_over_many_micro_batches(spark, scratch):
+    """One made-up order per second, a tenth with both discounts, read in twelve slices."""
+    from martlake.streaming import jobs as stream_jobs
+
+    from .rows import BASE_TS, change
+
+    rows, seq = [], 0
+    for i in range(240):
+        order, when = str(i), "2026-03-02 00:00:00"
+        events = [("order_info", {"id": order, "user_id": f"u{i}", "province_id": "1", "order_status": "1001"}),
+                  ("order_detail", {"id": f"d{i}", "order_id": order, "sku_id": "7", "order_price": "2.00", "sku_num": "1",
+                                    "split_total_amount": "2.00", "create_time": when})]
+        if i % 10 == 0:
+            events += [("order_detail_activity", {"order_detail_id": f"d{i}", "activity_id": "1"}),
+                       ("order_detail_coupon", {"order_detail_id": f"d{i}", "coupon_id": "1"})]
+        for table, data in events:
+            seq += 1
+            rows.append(change(seq, table, "insert", BASE_TS + i, data))
+    whole, topic = os.path.join(scratch, "all.parquet"), os.path.join(scratch, "topic")
+    spark.createDataFrame(rows, schemas.DB_CHANGE).coalesce(1).write.parquet(whole)
+    split_by_seq(whole, topic, 12)
+
+    class Sliced(stream_jobs.Sources):
+        def changes(self):
+            return folder_stream(spark, topic, schemas.DB_CHANGE, max_files_per_trigger=1)
+
+    got = stream_jobs.stream_province_order_window(spark, _root(), Sliced(spark, _root()))
+    counted = got.agg(F.sum("order_count")).first()[0]
+    # Only windows that the watermark has not passed are still open: the join's bound and the delay behind the last order.
+    assert counted >= 240 - stream_jobs.DETAIL_BOUND - 20
+    assert got.groupBy("stt").count().where("count > 1").count() == 0
+    assert got.where("order_count <> 5").count() == 0
+
+
+def test_a_lagging_position_is_kept_and_a_copy_dropped(spark, scratch):
+    from martlake.streaming.io import once_per_seq, run_to_files
+    from .rows import change
+
+    for i, positions in enumerate([[5_000_000_000, 1], [2, 5_000_000_000], [3, 1]]):
+        made = [change(seq, "order_info", "insert", 1, {"id": str(seq)}) for seq in positions]
+        spark.createDataFrame(made, schemas.DB_CHANGE).coalesce(1).write.mode("append").parquet(f"{scratch}/in/{i}")
+    stream = folder_stream(spark, f"{scratch}/in/*", schemas.DB_CHANGE, max_files_per_trigger=1)
+    run_to_files(once_per_seq(stream), f"{scratch}/out", f"{scratch}/ck")
+    assert sorted(r.seq for r in spark.read.parquet(f"{scratch}/out").collect()) == [1, 2, 3, 5_000_000_000]
