@@ -29,7 +29,7 @@ PHRASE = 5
 MOST_RUNS = WINDOW - PHRASE + 1
 SHARD_RUNS = 20_000
 WHOLE = -1  # in place of a start: the text as a whole repeats an earlier one
-DOC = ["doc", "text_key"]
+DOC = ["_doc", "_text_key"]
 
 
 class Anchored:
@@ -87,12 +87,12 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 + [pa.array(anchor[first]), pa.array(times, pa.int32())], [*DOC, "anchor", "times"])
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _surroundings(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
     """The words around each recurring anchor, once for each shard that some of its runs belong to."""
     for batch in batches:
-        for begin, end, words in chunks(column(batch, "text")):
+        for begin, end, words in chunks(column(batch, text_col)):
             found = Anchored(words)
-            lists = column(batch, "recurring").slice(begin, end - begin).flatten()
+            lists = column(batch, "_recurring").slice(begin, end - begin).flatten()
             known, where = np.unique(lists.field(0).to_numpy(), return_index=True)
             if not len(known):
                 continue
@@ -204,35 +204,36 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     spark = docs.sparkSession
     spread.small_batches(spark)
-    rows = docs.select(spread.whole_key(id_col).alias("doc"),
-                       F.coalesce(text_col, F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    anchors = rows.mapInArrow(_anchors, "doc long, text_key long, anchor long, times int")
+    # Both joins below take whole rows dealt by the same key, so Spark moves the texts once and reads them twice.
+    whole = docs.withColumns({"_doc": spread.whole_key(id_col), "_text_key": F.xxhash64(F.coalesce(text_col, F.lit("")))})
+    anchors = whole.select(*DOC, F.col(text_col).alias("text")).mapInArrow(
+        _anchors, "_doc long, _text_key long, anchor long, times int")
     recurring = (anchors.groupBy("anchor").agg(F.sum("times").alias("times"), F.max("times").alias("most"),
-                                               F.min("text_key").alias("one"), F.max("text_key").alias("other"))
+                                               F.min("_text_key").alias("one"), F.max("_text_key").alias("other"))
                  .where("most > 1 or one <> other")
                  .select("anchor", F.ceil(F.col("times") / SHARD_RUNS).cast("int").alias("shards")))
-    texts = rows.select(*DOC)
-    original = texts.groupBy("text_key").agg(F.min("doc").alias("original"), F.max("doc").alias("last")).where("original < last")
-    copies = texts.join(original, "text_key").where("doc > original").select(*DOC).distinct()
+    texts = whole.select(*DOC)
+    original = (texts.groupBy("_text_key").agg(F.min("_doc").alias("original"), F.max("_doc").alias("last"))
+                .where("original < last"))
+    copies = texts.join(original, "_text_key").where("_doc > original").select(*DOC).distinct()
     by_doc = (anchors.join(recurring, "anchor").groupBy(*DOC)
-              .agg(F.collect_list(F.struct("anchor", "shards")).alias("recurring")).join(copies, DOC, "left_anti"))
-    around = rows.join(by_doc, DOC).select(*DOC, "text", "recurring").mapInArrow(
-        _surroundings, "doc long, text_key long, anchor long, shards int, shard int, start int, runs int, words binary")
+              .agg(F.collect_list(F.struct("anchor", "shards")).alias("_recurring")).join(copies, DOC, "left_anti"))
+    around = whole.join(by_doc, DOC).mapInArrow(
+        lambda batches: _surroundings(batches, text_col),
+        "_doc long, _text_key long, anchor long, shards int, shard int, start int, runs int, words binary")
     around = around.withColumn("content", F.xxhash64("words")).withColumn("place", F.struct(*DOC, "start"))
     key = ["anchor", "shard", "content"]
     firsts = around.groupBy(*key).agg(F.min("place").alias("first"), F.first("words").alias("words"),
                                       F.first("shards").alias("shards"))
     located = (firsts.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard", "first")
                .mapInPandas(_repeats, "anchor long, shard int, content long, "
-                                      "first struct<doc: long, text_key: long, start: int>, mask int"))
+                                      "first struct<_doc: long, _text_key: long, start: int>, mask int"))
     everything = F.expr("shiftleft(1, runs) - 1")
     repeats = (around.drop("words").join(located, key)
                .withColumn("mask", F.when(F.col("place") == F.col("first"), F.col("mask")).otherwise(everything))
                .where("mask != 0").select(*DOC, "start", "mask")
-               .union(copies.select(*DOC, F.lit(WHOLE), F.lit(0))).groupBy(*DOC).agg(F.collect_list(F.struct("start", "mask")).alias("repeats")))
+               .union(copies.select(*DOC, F.lit(WHOLE), F.lit(0)))
+               .groupBy(*DOC).agg(F.collect_list(F.struct("start", "mask")).alias("_repeats")))
     cut = F.pandas_udf(_cut, "n_words long, n_removed long, kept_sha256 string, kept string")
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    whole = docs.withColumns({"_doc": spread.whole_key(id_col), "_text_key": F.xxhash64(text)})
-    repeats = repeats.select(F.col("doc").alias("_doc"), F.col("text_key").alias("_text_key"), F.col("repeats").alias("_repeats"))
-    return (whole.join(repeats, ["_doc", "_text_key"], "left").withColumn(name, cut(text, "_repeats"))
+    return (whole.join(repeats, DOC, "left").withColumn(name, cut(F.coalesce(text_col, F.lit("")), "_repeats"))
             .select(*docs.columns, name))

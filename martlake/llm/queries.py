@@ -32,7 +32,7 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat earlier passages, and a digest of what is left."""
-    found = phrase_dedup.without_repeats(_table(spark, folder, "documents"))
+    found = phrase_dedup.without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "deduped.n_words", "deduped.n_removed", "deduped.kept_sha256")
 
 
