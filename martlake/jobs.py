@@ -307,6 +307,11 @@ def _pages(t: Inputs) -> DataFrame:
     return logs.page_output(_repaired(t))
 
 
+def _unrepaired_pages(t: Inputs) -> DataFrame:
+    """Pages for summaries that do not read the new-visitor flag, so they need no join to repair it."""
+    return logs.pages_valid(t.app_log.select("common", "page", "start", "ts", "seq"))
+
+
 def keyword_window(spark, root) -> DataFrame:
     """Searches per keyword in 5-second windows."""
     return summaries.keyword_window(logs.search_keywords(_in(spark, root).app_log))
@@ -323,17 +328,17 @@ def traffic_window(spark, root) -> DataFrame:
 
 def home_detail_uv_window(spark, root) -> DataFrame:
     """Daily unique devices on the home and detail pages in 5-second windows."""
-    return summaries.home_detail_uv_window(_pages(_in(spark, root)))
+    return summaries.home_detail_uv_window(_unrepaired_pages(_in(spark, root)))
 
 
 def user_login_window(spark, root) -> DataFrame:
     """Daily unique logged-in users and returning users in 5-second windows."""
-    return summaries.user_login_window(_pages(_in(spark, root)))
+    return summaries.user_login_window(_unrepaired_pages(_in(spark, root)))
 
 
 def login_day_flags(spark, root) -> DataFrame:
     """Per user and login day: first login, previous login day, return after 7 idle days."""
-    return summaries.login_day_flags(_pages(_in(spark, root)))
+    return summaries.login_day_flags(_unrepaired_pages(_in(spark, root)))
 
 
 def channel_uv_report(spark, root) -> DataFrame:
