@@ -37,11 +37,6 @@ def text_time(c: str | Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     return F.try_to_timestamp(col(c), F.lit(fmt))
 
 
-def utc_day(ts: str | Column) -> Column:
-    """Calendar day of a timestamp in the session time zone (UTC)."""
-    return F.to_date(col(ts))
-
-
 def first_chars(c: str | Column, n: int) -> Column:
     return F.substring(col(c), 1, n)
 

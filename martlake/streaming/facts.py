@@ -40,7 +40,7 @@ def land_stream(changes: DataFrame, out: str, checkpoint: str, rejects_out: str,
 
 def cart_add_stream(changes: DataFrame, out: str, checkpoint: str) -> None:
     """Cart additions, record by record."""
-    run_to_files(batch_facts.cart_additions(once_per_seq(changes)), out, checkpoint)
+    run_to_files(batch_facts.cart_additions(once_per_seq(business_changes(changes, ["cart_info"]))), out, checkpoint)
 
 
 def comment_stream(changes: DataFrame, store_path: str, out: str, checkpoint: str) -> None:
@@ -52,7 +52,7 @@ def comment_stream(changes: DataFrame, store_path: str, out: str, checkpoint: st
         store = spark.read.schema(schemas.DIM_STORE).parquet(store_path)
         sink.write(batch_facts.comment_fact(rows, store), batch_id)
 
-    _foreach(once_per_seq(changes), batch, checkpoint)
+    _foreach(once_per_seq(business_changes(changes, ["comment_info"])), batch, checkpoint)
 
 
 def routed_stream(changes: DataFrame, rules_path: str, out: str, checkpoint: str,
