@@ -27,8 +27,8 @@ STEP = 8
 BLOCKS = 16
 ITEMS = 2000
 ANSWER = 5
-# Words in more than this share of passages say nothing about their subject.
-EVERYDAY = 0.02
+# Every word weighs at least this much: those of an item that very many documents hold are frequent because of it.
+LEAST_WEIGHT = 2.0
 
 
 def columns(words: Words) -> np.ndarray:
@@ -99,7 +99,7 @@ def latent_space(texts: DataFrame) -> np.ndarray:
     counts = _summed(texts, seen, COLUMNS + BLOCKS)
     passages, counts = counts[COLUMNS], counts[:COLUMNS]
     weight = np.log((2 + passages) / (1 + np.minimum(counts, passages))).astype(np.float32)
-    weight[counts > EVERYDAY * passages + 20] = 0
+    weight = np.where(counts > 0, np.maximum(weight, np.float32(LEAST_WEIGHT)), np.float32(0))
     probe = np.random.default_rng(17).normal(size=(COLUMNS + 1, RANK)).astype(np.float32)
     probe *= np.append(weight, 0)[:, None]
 
@@ -122,8 +122,8 @@ def in_order(places: dict[int, int], length: int, words: list[int]) -> int:
     """Length of the longest common subsequence; ``places`` has a bit for each place of a word in the other sequence."""
     full = (1 << length) - 1
     free = full
-    for word in words:
-        met = free & places.get(word, 0)
+    for place in [places[word] for word in words if word in places]:
+        met = free & place
         free = ((free + met) | (free - met)) & full
     return length - free.bit_count()
 
@@ -163,7 +163,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.5, least_order: float = 0.75,
+def leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.3, least_order: float = 0.75,
           least_with_answer: float = 0.6, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
           item_text_col: str = "text") -> DataFrame:
     """(id, item_id, word, cosine, in_order, answered) for each document and benchmark item that it holds.
@@ -193,30 +193,66 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.5, leas
     return found.withColumn("id", spread.known("id")).withColumnRenamed("id", id_col)
 
 
+class Shared:
+    """Bounds on how many words of an item stand around a passage, by which most candidates need no closer look."""
+
+    def __init__(self, items: Items, least: float):
+        self.lengths = np.array([len(words) for words in items.words], np.int64)
+        self.least = least * self.lengths - 1e-6
+        self.reach = -(-self.lengths // STEP)
+        self.held = np.zeros((COLUMNS + 1, len(items.words)), np.uint8)
+        for i, words in enumerate(items.words):
+            self.held[np.array(words, np.uint64) % np.uint64(COLUMNS), i] = 1
+
+    def enough(self, at: np.ndarray, starts: np.ndarray, doc: np.ndarray, passage: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Whether the words around each passage can hold the least share of its item; ``at`` has the words' columns."""
+        if not len(passage):
+            return np.zeros(0, bool)
+        low = np.maximum(passage - self.reach[item], np.searchsorted(doc, doc[passage]))
+        high = np.minimum(passage + 2 + self.reach[item], np.searchsorted(doc, doc[passage], side="right"))
+        first, end = int(low.min()), int(high.max())
+        ends = np.append(starts, len(at))[first + 1:end + 1]
+        sums = np.zeros((end - first + 1, len(self.lengths)), np.int32)
+        for i in range(STEP):
+            own = starts[first:end] + i
+            sums[1:] += self.held[np.where(own < ends, at[np.minimum(own, len(at) - 1)], COLUMNS)]
+        np.cumsum(sums, axis=0, out=sums)
+        return sums[high - first, item] - sums[low - first, item] >= self.least[item]
+
+
 def _search(held, least_cosine: float, least_order: float, least_with_answer: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         space, items = held.value
         places = [_places(words) for words in items.words]
         answers = [_places(words[-ANSWER:]) for words in items.words]
+        vocabulary = [set(words) for words in items.words]
+        shared = Shared(items, min(least_order, least_with_answer))
         for batch in batches:
             ids = column(batch, "id").to_numpy()
             for begin, _, words in chunks(column(batch, "text"), MARKS):
                 starts, vectors = pairs(words, space)
                 vectors = _unit(vectors)
+                at, docs = columns(words), np.searchsorted(words.first, starts, side="right") - 1
                 best: dict[tuple[int, int], tuple] = {}
                 for first in range(0, len(starts), 8192):
                     cosines = vectors[first:first + 8192] @ items.vectors.T
                     near = np.flatnonzero(cosines.ravel() >= least_cosine)
-                    for passage, part, cosine in zip((first + near // cosines.shape[1]).tolist(), (near % cosines.shape[1]).tolist(),
-                                                     cosines.ravel()[near].tolist(), strict=True):
-                        item, start = int(items.of[part]), int(starts[passage])
-                        doc = int(np.searchsorted(words.first, start, side="right")) - 1
+                    passages, of = first + near // cosines.shape[1], items.of[near % cosines.shape[1]]
+                    some = shared.enough(at, starts, docs, passages, of)
+                    near, passages, of = near[some], passages[some], of[some]
+                    for doc, start, item, cosine in zip(docs[passages].tolist(), starts[passages].tolist(), of.tolist(),
+                                                        cosines.ravel()[near].tolist(), strict=True):
                         if best.get((doc, item), (0,))[0] == 1:
                             continue
                         length = len(items.words[item])
                         around = words.hashes[max(int(words.first[doc]), start - length):
                                               min(int(words.first[doc + 1]), start + 2 * STEP + length)].tolist()
+                        # Words that the item has more than once count as found here.
+                        if length - len(vocabulary[item]) + len(vocabulary[item].intersection(around)) < shared.least[item]:
+                            continue
                         share = in_order(places[item], length, around) / length
+                        if share < min(least_order, least_with_answer):
+                            continue
                         last = min(ANSWER, length)
                         answered = in_order(answers[item], last, around) == last
                         if share >= (least_with_answer if answered else least_order) and share > best.get((doc, item), (0,))[0]:

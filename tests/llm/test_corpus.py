@@ -230,3 +230,21 @@ def test_leaks(spark, empty):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in latent_leaks.leaks(docs, benchmark).collect()} == {(0, 0), (1, 1), (2, 2), (3, 3), (5, 5)}
     assert latent_leaks.leaks(empty, benchmark).count() == 0
+
+
+def test_widespread_leaks(spark):
+    """Items in every third of otherwise different documents make their own words frequent."""
+    r = random.Random(8)
+    words = ["".join(r.choices("abcdefghijklmnop", k=7)) for _ in range(6000)]
+    items = [(i, " ".join(r.sample(words, n))) for i, n in enumerate((18, 25, 40))]
+    own = set(" ".join(text for _, text in items).split())
+    others = [word for word in words if word not in own]
+    docs = []
+    for i in range(900):
+        parts = [" ".join(r.choices(others, k=r.randint(15, 25))) for _ in range(4)]
+        for j, text in items if i % 3 == 0 else ():
+            parts[j] += f" {text}"
+        docs.append((i, " ".join(parts)))
+    found = latent_leaks.leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                               spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, j) for i in range(0, 900, 3) for j in range(3)}
