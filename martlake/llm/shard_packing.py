@@ -70,24 +70,54 @@ def best_fit(sizes: list[int], capacity: int) -> tuple[list[int], int]:
     return shard_of, shards
 
 
-def even(sizes: list[int], shards: int) -> list[int]:
-    """The shard of each item for nearly the least capacity that needs no more than ``shards``."""
+def _least(sizes: list[int], shards: int) -> tuple[list[int], int]:
+    """Best fit for nearly the least capacity that needs no more than ``shards``."""
     low, high = max([-(-sum(sizes) // shards), *sizes]), sum(sizes)
-    found, needed = best_fit(sizes, low)
-    if needed <= shards:
+    found = best_fit(sizes, low)
+    if found[1] <= shards:
         return found
-    found = best_fit(sizes, high)[0]
+    found = best_fit(sizes, high)
     step = max(1, low // 20_000)
     while high - low > step:
         middle = (low + high) // 2
-        tried, needed = best_fit(sizes, middle)
-        if needed <= shards:
+        tried = best_fit(sizes, middle)
+        if tried[1] <= shards:
             high, found = middle, tried
         else:
             low = middle
     return found
 
 
+def even(sizes: list[int], shards: int) -> list[int]:
+    """The shard of each item, so that ``shards`` shards are as even as the items allow.
+
+    An item above the even share has a shard of its own, and the others share
+    what is left evenly. If they would leave a shard empty, the fullest one is
+    settled and the rest is packed anew.
+    """
+    shard_of, total = [0] * len(sizes), sum(sizes)
+    left = sorted(range(len(sizes)), key=lambda i: -sizes[i])
+    while left:
+        settled = {left[0]}
+        if sizes[left[0]] * shards <= total:
+            found, needed = _least([sizes[i] for i in left], shards)
+            if needed == shards:
+                for i, shard in zip(left, found, strict=True):
+                    shard_of[i] = shard
+                break
+            filled = [0] * needed
+            for i, shard in zip(left, found, strict=True):
+                filled[shard] += sizes[i]
+            fullest = filled.index(max(filled))
+            settled = {i for i, shard in zip(left, found, strict=True) if shard == fullest}
+        shards -= 1
+        for i in settled:
+            shard_of[i] = shards
+            total -= sizes[i]
+        left = [i for i in left if i not in settled]
+    return shard_of
+
+
 def assign(docs: DataFrame, shards: int | None = None, capacity: int | None = None, id_col: str = "doc_id",
            text_col: str = "text") -> DataFrame:
     """(id, size, text_crc32, shard, slot): equal texts share a shard, which is filled by bytes.

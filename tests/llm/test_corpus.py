@@ -248,3 +248,9 @@ def test_widespread_leaks(spark):
     found = latent_leaks.leaks(spark.createDataFrame(docs, "doc_id long, text string"),
                                spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, j) for i in range(0, 900, 3) for j in range(3)}
+
+
+def test_large_groups_leave_no_shard_empty():
+    for sizes, want in (([1000] + [1] * 700, [100] * 7 + [1000]), ([400, 150] + [1] * 300, [100] * 3 + [150, 400]), ([7] * 9, [7] * 7 + [14])):
+        placed = shard_packing.even(sizes, len(want))
+        assert sorted(np.bincount(placed, sizes, len(want)).astype(int)) == want
