@@ -17,8 +17,13 @@ from martlake.llm.tokens import tokenizer_file
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those that no language fits better than another."""
+    """Drop documents without letters and those that no language fits better than another.
+
+    If no document names its language, none can be learned, and all with letters stay.
+    """
     known = compression_language.fit(docs)
+    if not known:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = compression_language.classified(docs, known, name="_language")
     return found.where(~F.col("_language.rejected")).select(*docs.columns)
 

@@ -23,19 +23,22 @@ def fit(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", samples
         sample_chars: int = 1500, dictionary_bytes: int = 112 << 10) -> dict[str, bytes]:
     """A raw-content dictionary for each language of ``docs``.
 
-    Learns from at most twice ``samples`` different texts a language or so,
-    chosen by a hash of the text, and from ``sample_chars`` characters of
+    Learns from twice ``samples`` different texts a language or so, or all if
+    there are fewer, chosen by a hash of the text, and from ``sample_chars`` characters of
     each, starting at a hashed place. Rows without a language or text teach
     nothing. The languages are assumed to fit a list on the driver. They come
     with the one of most documents first.
     """
     rows = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
         F.col(lang_col).alias("lang"), F.lower(text_col).alias("text"))
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    hashed = rows.withColumn("h", F.xxhash64("text"))
+    # Copies add to a language's documents but not to what can be learned from it.
+    found = (hashed.groupBy("lang", "h").count().groupBy("lang")
+             .agg(F.sum("count").alias("docs"), F.count("h").alias("texts")).collect())
+    counts = {r["lang"]: r["docs"] for r in found}
     if not counts:
         return {}
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, 2.0 * samples / n)])
-    hashed = rows.withColumn("h", F.xxhash64("text"))
+    share = F.create_map(*[F.lit(x) for r in found for x in (r["lang"], 2.0 * samples / r["texts"])])
     start = 1 + F.pmod(F.shiftright("h", 20), F.greatest(F.lit(1), F.length("text") - sample_chars))
     chosen = (hashed.where(F.pmod("h", F.lit(1_000_000)) < F.element_at(share, F.col("lang")) * 1_000_000)
               .groupBy("lang", "h").agg(F.first(F.col("text").substr(start.cast("int"), F.lit(sample_chars))).alias("text")))

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from martlake.llm import (compression_language, edit_embedding, gray_simhash, indexing_quality, latent_leaks,
                           pattern_packing, phrase_dedup, shard_packing, token_files, warc_index)
 from martlake.llm.tokens import Encoder, tokenizer_file
@@ -254,3 +255,15 @@ def test_large_groups_leave_no_shard_empty():
     for sizes, want in (([1000] + [1] * 700, [100] * 7 + [1000]), ([400, 150] + [1] * 300, [100] * 3 + [150, 400]), ([7] * 9, [7] * 7 + [14])):
         placed = shard_packing.even(sizes, len(want))
         assert sorted(np.bincount(placed, sizes, len(want)).astype(int)) == want
+
+
+def test_languages_of_many_copies(spark):
+    few = spark.createDataFrame([(passage(30), "few") for _ in range(5)], "text string, lang string")
+    many = spark.createDataFrame([(passage(30), "many") for _ in range(50)], "text string, lang string")
+    known = compression_language.fit(few.crossJoin(spark.range(8000)).drop("id").union(many))
+    assert {lang: len(some.split(b"\n")) for lang, some in known.items()} == {"few": 5, "many": 50}
+
+
+def test_documents_stay_if_no_language_is_named(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
