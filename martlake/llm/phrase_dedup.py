@@ -18,7 +18,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlake.llm import spread
@@ -88,7 +88,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
-    """The words around each recurring anchor, once for each shard that some of its runs belong to."""
+    """The words around each recurring anchor."""
     for batch in batches:
         for begin, end, words in chunks(column(batch, text_col)):
             found = Anchored(words)
@@ -102,32 +102,32 @@ def _surroundings(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[
             for i in np.flatnonzero(known[at] == found.anchor):
                 start, count = found.start[i], found.count[i]
                 text = words.text(start, start + count + WINDOW - 1)
-                of = shards[at[i]]
-                for shard in (0,) if of == 1 else np.unique(found.runs[start:start + count] % np.uint64(of)):
-                    rows.append((found.doc[i], found.anchor[i], of, shard, start - words.first[found.doc[i]], count, text))
+                rows.append((found.doc[i], found.anchor[i], shards[at[i]], start - words.first[found.doc[i]], count, text))
             if rows:
                 doc, *rest = zip(*rows, strict=True)
                 ids = [column(batch, name).slice(begin, end - begin).take(pa.array(doc)) for name in DOC]
-                kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
+                kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
                     ids + [pa.array(list(map(int, x)) if kind != pa.binary() else x, kind)
                            for x, kind in zip(rest, kinds, strict=True)],
-                    [*DOC, "anchor", "shards", "shard", "start", "runs", "words"])
+                    [*DOC, "anchor", "shards", "start", "runs", "words"])
 
 
-def _locate(rows: pd.DataFrame) -> np.ndarray:
-    """For each row a mask of its runs that occur in an earlier row or earlier in the row itself."""
-    masks = np.zeros(len(rows), np.int32)
+def _runs(rows: pd.DataFrame) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all rows, and for each run in them its first word, its row and its hash."""
     words = Words(np.frombuffer(b"".join(rows["words"]), np.uint8), np.cumsum([0, *map(len, rows["words"])]))
     starts = np.arange(max(0, len(words.hashes) - WINDOW + 1))
     row = np.searchsorted(words.first, starts, side="right") - 1
     inside = starts + WINDOW <= words.first[row + 1]
     starts, row = starts[inside], row[inside]
-    runs = run_hashes(words.hashes, starts, starts + WINDOW)
-    of = rows["shards"].to_numpy().astype(np.uint64)[row]
-    mine = runs % of == rows["shard"].to_numpy().astype(np.uint64)[row]
-    _, where, times = np.unique(runs[mine], return_index=True, return_counts=True)
-    recurring = starts[mine][where[times > 1]]
+    return words, starts, row, run_hashes(words.hashes, starts, starts + WINDOW)
+
+
+def _locate(rows: pd.DataFrame, words: Words, starts: np.ndarray, row: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """For each row a mask of its runs that occur in an earlier row or earlier in the row itself."""
+    masks = np.zeros(len(rows), np.int32)
+    _, where, times = np.unique(runs, return_index=True, return_counts=True)
+    recurring = starts[where[times > 1]]
     if not len(recurring):
         return masks
     # Each distinct word becomes one letter, each row a string; letters keep clear of the surrogate range.
@@ -138,33 +138,50 @@ def _locate(rows: pd.DataFrame) -> np.ndarray:
     for at in recurring:
         automaton.add_word(text[at:at + WINDOW], int(at))
     automaton.make_automaton()
-    own = np.zeros(len(words.hashes), bool)
-    own[starts[mine]] = True
     seen = set()
-    for i in np.unique(row[mine]):
+    for i in np.unique(row):
         first, end = int(words.first[i]), int(words.first[i + 1])
         for last, run in automaton.iter(text, first, end):
             at = last - WINDOW + 1
-            if own[at]:
-                if run in seen:
-                    masks[i] |= 1 << (at - first)
-                seen.add(run)
+            if run in seen:
+                masks[i] |= 1 << (at - first)
+            seen.add(run)
     return masks
 
 
-def _repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows come sorted by anchor, shard and place; those of one anchor and shard are looked at together."""
-    held = None
-    for batch in filter(len, batches):
-        batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
-        last = (batch[["anchor", "shard"]] == batch[["anchor", "shard"]].iloc[-1:].to_numpy()).all(axis=1).to_numpy()
-        whole = int(np.argmax(last))
-        held, ready = batch.iloc[whole:], batch.iloc[:whole].reset_index(drop=True)
-        if len(ready):
-            yield ready.assign(mask=_locate(ready))[["anchor", "shard", "content", "first", "mask"]]
-    if held is not None and len(held):
-        held = held.reset_index(drop=True)
-        yield held.assign(mask=_locate(held))[["anchor", "shard", "content", "first", "mask"]]
+def _masks(rows: pd.DataFrame) -> pd.DataFrame:
+    return rows.assign(mask=_locate(rows, *_runs(rows)))[["anchor", "shard", "content", "first", "mask"]]
+
+
+def _first_runs(rows: pd.DataFrame) -> pd.DataFrame:
+    """Each distinct run of a shard where it occurs first."""
+    words, starts, row, runs = _runs(rows)
+    at = starts - words.first[row]
+    fresh = _locate(rows, words, starts, row, runs)[row] >> at & 1 == 0
+    found = rows[["anchor", "first"]].iloc[row[fresh]]
+    return found.assign(run=runs[fresh].view(np.int64), mask=(1 << at[fresh]).astype(np.int32))
+
+
+def _by_shard(find):
+    """Apply ``find`` to whole shards. Rows come sorted by anchor, shard and place."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in filter(len, batches):
+            batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            last = (batch[["anchor", "shard"]] == batch[["anchor", "shard"]].iloc[-1:].to_numpy()).all(axis=1).to_numpy()
+            whole = int(np.argmax(last))
+            held = batch.iloc[whole:]
+            yield from each(batch.iloc[:whole])
+        if held is not None:
+            yield from each(held)
+
+    def each(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        # Anchors with one shard share no runs and are looked at together; shards of one anchor can share some.
+        apart = np.where(rows["shards"] > 1, 1 + rows.groupby(["anchor", "shard"]).ngroup(), 0)
+        for _, some in rows.groupby(apart):
+            yield find(some.reset_index(drop=True))
+
+    return run
 
 
 def _cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
@@ -198,9 +215,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     their texts; rows equal in both are one document, and each gets its
     result. Texts under 20 words stay as they are.
 
-    A text that is equal to an earlier one is settled by that alone. An anchor with very many surroundings is split over shards by what its
-    runs hold, and equal surroundings are reduced to their first before a
-    shard sees them, so a passage in every document costs no more than others.
+    A text that is equal to an earlier one is settled by that alone. Equal
+    surroundings of an anchor are reduced to their first. An anchor with very
+    many different ones has them dealt over shards by content; each shard finds
+    its own repeats, and then only the first places of its runs are compared
+    with those of the other shards. So no task holds a passage's every place.
     """
     spark = docs.sparkSession
     spread.small_batches(spark)
@@ -220,19 +239,28 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .agg(F.collect_list(F.struct("anchor", "shards")).alias("_recurring")).join(copies, DOC, "left_anti"))
     around = whole.join(by_doc, DOC).mapInArrow(
         lambda batches: _surroundings(batches, text_col),
-        "_doc long, _text_key long, anchor long, shards int, shard int, start int, runs int, words binary")
-    around = around.withColumn("content", F.xxhash64("words")).withColumn("place", F.struct(*DOC, "start"))
+        "_doc long, _text_key long, anchor long, shards int, start int, runs int, words binary")
+    around = (around.withColumn("content", F.xxhash64("words")).withColumn("place", F.struct(*DOC, "start"))
+              .withColumn("shard", F.pmod("content", "shards").cast("int")))
     key = ["anchor", "shard", "content"]
     firsts = around.groupBy(*key).agg(F.min("place").alias("first"), F.first("words").alias("words"),
                                       F.first("shards").alias("shards"))
-    located = (firsts.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard", "first")
-               .mapInPandas(_repeats, "anchor long, shard int, content long, "
-                                      "first struct<_doc: long, _text_key: long, start: int>, mask int"))
+    place = "first struct<_doc: long, _text_key: long, start: int>"
+
+    def by_shard(rows: DataFrame, find, kinds: str) -> DataFrame:
+        return (rows.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard", "first")
+                .mapInPandas(_by_shard(find), kinds))
+
+    located = by_shard(firsts, _masks, f"anchor long, shard int, content long, {place}, mask int")
+    own = F.struct("first", "mask")
+    later = (by_shard(firsts.where("shards > 1"), _first_runs, f"anchor long, {place}, run long, mask int")
+             .withColumn("least", F.min(own).over(Window.partitionBy("anchor", "run"))).where(own > F.col("least"))
+             .select("first.*", "mask"))
     everything = F.expr("shiftleft(1, runs) - 1")
     repeats = (around.drop("words").join(located, key)
                .withColumn("mask", F.when(F.col("place") == F.col("first"), F.col("mask")).otherwise(everything))
                .where("mask != 0").select(*DOC, "start", "mask")
-               .union(copies.select(*DOC, F.lit(WHOLE), F.lit(0)))
+               .union(later).union(copies.select(*DOC, F.lit(WHOLE), F.lit(0)))
                .groupBy(*DOC).agg(F.collect_list(F.struct("start", "mask")).alias("_repeats")))
     cut = F.pandas_udf(_cut, "n_words long, n_removed long, kept_sha256 string, kept string")
     return (whole.join(repeats, DOC, "left").withColumn(name, cut(F.coalesce(text_col, F.lit("")), "_repeats"))

@@ -12,6 +12,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from martlake.llm import (compression_language, edit_embedding, gray_simhash, indexing_quality, latent_leaks,
@@ -93,6 +94,21 @@ def test_repeated_passages(docs, rows, empty):
     assert phrase_dedup.without_repeats(empty).count() == 0
 
 
+def test_repeated_passages_in_many_shards(monkeypatch, docs, rows, empty):
+    monkeypatch.setattr(phrase_dedup, "SHARD_RUNS", 1)
+    test_repeated_passages(docs, rows, empty)
+
+
+def test_passage_among_very_many_words(spark):
+    """The passage's neighbours are 3 million different words, more than there are letters for one automaton."""
+    def own(side):
+        return F.expr(f"array_join(transform(sequence(1, 15), i -> concat('{side}', id * 15 + i)), ' ')")
+
+    docs = spark.range(100_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", own("a"), F.lit(passage(20)), own("b")).alias("text"))
+    got = phrase_dedup.without_repeats(docs).groupBy("deduped.n_removed").agg(F.count("*"), F.min("doc_id")).collect()
+    assert {tuple(r) for r in got} == {(0, 1, 0), (20, 99_999, 1)}
+
+
 def test_simhash_groups(docs, rows, empty):
     got = {r.doc_id: r for r in gray_simhash.near_duplicates(docs).collect()}
     words = rows[6][1].encode().lower().split()
