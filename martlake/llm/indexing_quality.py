@@ -14,18 +14,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake.llm import spread
+from martlake.llm.latent_leaks import summed
 from martlake.llm.words import SPACES, run_hashes
 
 ROWS = 1 << 16
 WIDTH = 64
 NONZERO = 4
-MORE = 5
+MORE = 4
 HIDDEN = 32
 AROUND = (1, 2)
+PIECE = 1 << 19
 
 # Letters and digits are one kind of run, marks another; bytes above 127 count as letters.
 KIND = np.where(SPACES, 0, 2)
@@ -45,44 +48,61 @@ def tokens(text: str) -> np.ndarray:
     return (hashes % np.uint64(ROWS)).astype(np.int64)
 
 
-def word_vectors(texts: list[np.ndarray]) -> np.ndarray:
-    """Sum the index vectors around each word, its own included, and scale each sum to length 1.
-
-    An index vector is 1 in half of its few places and -1 in the others.
-    """
-    places = np.random.default_rng(3).integers(0, WIDTH, (ROWS, NONZERO))
-    signs = np.repeat([1.0, -1.0], NONZERO // 2)
-    vectors = np.zeros(ROWS * WIDTH)
-    everything = np.arange(ROWS)
-    pairs = [(everything, everything)]
-    if texts:
-        rows = np.concatenate([np.append(t, [-1] * max(AROUND)) for t in texts])  # the gap keeps documents apart
-        for lag in AROUND:
-            met = (rows[lag:] >= 0) & (rows[:-lag] >= 0)
-            pairs += [(rows[lag:][met], rows[:-lag][met]), (rows[:-lag][met], rows[lag:][met])]
-    for word, neighbour in pairs:
-        for place, sign in zip(places.T, signs, strict=True):
-            vectors += sign * np.bincount(word * WIDTH + place[neighbour], minlength=ROWS * WIDTH)
-    vectors = vectors.reshape(ROWS, WIDTH)
+def _index_vectors() -> np.ndarray:
+    """The few places of each word's index vector, which is 1 in the first half of them and -1 in the others."""
+    return np.random.default_rng(3).integers(0, WIDTH, (ROWS, NONZERO))
+
+
+def _read(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The words of some texts at a time, with gaps that keep documents apart."""
+    held, size = [], 0
+    for text in texts:
+        held += [tokens(text.as_py()), np.full(max(AROUND), -1)]
+        size += len(held[-2])
+        if size >= PIECE:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
+def word_vectors(texts: DataFrame) -> np.ndarray:
+    """Sum the index vectors around each word over all of ``texts`` (text), its own included once, and scale to length 1."""
+    places = _index_vectors()
+
+    def add(rows: np.ndarray, total: np.ndarray) -> None:
+        for begin in range(0, len(rows), PIECE):
+            own, pairs = rows[begin:begin + PIECE + max(AROUND)], []
+            for lag in AROUND:
+                one, other = own[:-lag][:PIECE], own[lag:][:PIECE]
+                met = (one >= 0) & (other >= 0)
+                pairs += [(one[met], other[met]), (other[met], one[met])]
+            word, neighbour = (np.concatenate(side) for side in zip(*pairs, strict=True))
+            at = word[:, None] * WIDTH + places[neighbour]
+            total += np.bincount(at[:, :NONZERO // 2].ravel(), minlength=len(total))
+            total -= np.bincount(at[:, NONZERO // 2:].ravel(), minlength=len(total))
+
+    vectors = summed(texts, add, ROWS * WIDTH, _read).reshape(ROWS, WIDTH)
+    for i, place in enumerate(places.T):
+        vectors[np.arange(ROWS), place] += 1 if i < NONZERO // 2 else -1
     return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)).astype(np.float32)
 
 
 @dataclass
 class Model:
     words: np.ndarray
-    known: np.ndarray
     mean: np.ndarray
     spread: np.ndarray
     layers: list[np.ndarray]
     temperature: float = 1.0
 
     def pooled(self, rows: np.ndarray) -> np.ndarray:
-        """Mean word vector, share of words seen in training, log length, and how much the words repeat."""
+        """Mean word vector, log length, log count of different words, and how much the words repeat."""
         if not len(rows):
             return np.zeros(WIDTH + MORE)
         total = sum(self.words[rows[i:i + 8192]].sum(axis=0, dtype=np.float64) for i in range(0, len(rows), 8192))
         return np.concatenate([total / len(rows), [
-            self.known[rows].mean(), np.log1p(len(rows)), np.log1p(len(np.unique(rows))),
+            np.log1p(len(rows)), np.log1p(len(np.unique(rows))),
             np.count_nonzero(rows[1:] == rows[:-1]) / len(rows), np.count_nonzero(rows[2:] == rows[:-2]) / len(rows)]])
 
     def logits(self, pooled: np.ndarray) -> np.ndarray:
@@ -113,7 +133,8 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col:
         samples: int = 3000, steps: int = 500) -> Model | None:
     """Learn from at most ``samples`` documents of either label (0 and 1), chosen by a hash of their ids.
 
-    Labels are cut down first, so only the chosen documents' texts are moved.
+    Word vectors come from all documents, labelled or not. Of the chosen ones
+    only the pooled vectors are collected.
     Probabilities are weighted back to the labels' true shares. Rows without an id, a
     label or a text teach nothing; without rows of both labels there is no model.
     """
@@ -125,23 +146,28 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col:
     for y in counts:
         some = marked.where(F.col("y") == y).orderBy(F.xxhash64("id"), "id").limit(samples)
         chosen = some if chosen is None else chosen.union(some)
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-            .join(F.broadcast(chosen), "id").orderBy(F.xxhash64("id"), "id", "text").collect())
+    spread.small_batches(docs.sparkSession)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    rng = np.random.default_rng(5)
+    layers = [rng.normal(0, WIDTH**-0.5, (WIDTH + MORE, HIDDEN)), np.zeros(HIDDEN), rng.normal(0, HIDDEN**-0.5, HIDDEN), np.zeros(1)]
+    model = Model(word_vectors(texts.select("text")), np.zeros(WIDTH + MORE), np.ones(WIDTH + MORE), layers)
+    held = docs.sparkSession.sparkContext.broadcast(model)
+
+    def pool(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"place": batch["place"], "other": batch["other"], "y": batch["y"],
+                                "pooled": [held.value.pooled(tokens(x)) for x in batch["text"]]})
+
+    rows = (texts.join(F.broadcast(chosen), "id")
+            .select(F.xxhash64("id").alias("place"), F.xxhash64("text").alias("other"), "y", "text")
+            .mapInPandas(pool, "place long, other long, y int, pooled array<double>").orderBy("place", "other").collect())
     y = np.array([r["y"] for r in rows], np.float64)
     if len(set(y)) < 2:
         return None
-    texts = [tokens(r["text"]) for r in rows]
     weight = np.where(y == 1, counts[1] / max(1, (y == 1).sum()), counts[0] / max(1, (y == 0).sum()))
     weight /= weight.sum()
-    known = np.zeros(ROWS, bool)
     test = np.arange(len(rows)) % 5 == 0
-    learn = [t for t, out in zip(texts, test, strict=True) if not out]
-    for t in learn:
-        known[t] = True
-    rng = np.random.default_rng(5)
-    layers = [rng.normal(0, WIDTH**-0.5, (WIDTH + MORE, HIDDEN)), np.zeros(HIDDEN), rng.normal(0, HIDDEN**-0.5, HIDDEN), np.zeros(1)]
-    model = Model(word_vectors(learn), known, np.zeros(WIDTH + MORE), np.ones(WIDTH + MORE), layers)
-    x = np.array([model.pooled(t) for t in texts])
+    x = np.array([r["pooled"] for r in rows])
     model.mean, model.spread = x.mean(axis=0), x.std(axis=0) + 1e-6
     _train(model, x[~test], y[~test], weight[~test] / weight[~test].sum(), steps)
     if test.any():

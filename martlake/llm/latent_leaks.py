@@ -57,9 +57,15 @@ def pairs(words: Words, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, both
 
 
-def _summed(texts: DataFrame, add, size: int) -> np.ndarray:
+def _words(texts: pa.Array) -> Iterator[Words]:
+    return (words for _, _, words in chunks(texts, MARKS))
+
+
+def summed(texts: DataFrame, add, size: int, read=_words) -> np.ndarray:
     """An array of ``size`` numbers to which ``add(words, array)`` has added its share for all texts.
 
+    ``read`` turns an array of texts into what ``add`` is given, piece by piece.
+
     A task adds up its own texts, and there are only a few tasks per core, so
     what they send does not grow with the corpus; blocks of the array are then
     summed side by side.
@@ -69,7 +75,7 @@ def _summed(texts: DataFrame, add, size: int) -> np.ndarray:
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
         for batch in batches:
-            for _, _, words in chunks(column(batch, "text"), MARKS):
+            for words in read(column(batch, "text")):
                 add(words, total)
         parts = [total[i * block:(i + 1) * block].astype("<f4").tobytes() for i in range(BLOCKS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array(parts, pa.binary())], ["block", "sums"])
@@ -96,7 +102,7 @@ def latent_space(texts: DataFrame) -> np.ndarray:
         total[:COLUMNS] += np.bincount(columns(words), minlength=COLUMNS)
         total[COLUMNS] += len(steps(words)[0]) / 2
 
-    counts = _summed(texts, seen, COLUMNS + BLOCKS)
+    counts = summed(texts, seen, COLUMNS + BLOCKS)
     passages, counts = counts[COLUMNS], counts[:COLUMNS]
     weight = np.log((2 + passages) / (1 + np.minimum(counts, passages))).astype(np.float32)
     weight = np.where(counts > 0, np.maximum(weight, np.float32(LEAST_WEIGHT)), np.float32(0))
@@ -112,7 +118,7 @@ def latent_space(texts: DataFrame) -> np.ndarray:
         for side, row in zip(np.ascontiguousarray(_unit(sums).T), total.reshape(RANK, COLUMNS), strict=True):
             row += np.bincount(at, side[own], COLUMNS)
 
-    found = _summed(texts, sketch, COLUMNS * RANK).reshape(RANK, COLUMNS).T * weight[:, None]
+    found = summed(texts, sketch, COLUMNS * RANK).reshape(RANK, COLUMNS).T * weight[:, None]
     basis, _, _ = np.linalg.svd(found, full_matrices=False)
     # Places of one length keep the few directions of everyday words from making all passages alike.
     return np.append(_unit(basis) * weight[:, None], np.zeros((1, RANK)), axis=0).astype(np.float32)

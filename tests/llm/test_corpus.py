@@ -235,6 +235,15 @@ def test_quality(spark, docs, empty):
     assert indexing_quality.fit(empty, table.select("doc_id", "quality")) is None
 
 
+def test_word_vectors_come_from_all_documents(spark):
+    """Two words that only unlabelled documents hold, always among the same others, are alike."""
+    made = [(i, f"{passage(20)} ccc ddd {'qqq' if i % 2 else 'zzz'} eee fff") if i >= 40 else (i, passage(20)) for i in range(200)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    model = indexing_quality.fit(spark.createDataFrame(made, "doc_id long, text string"), labels)
+    one, other = model.words[indexing_quality.tokens("qqq zzz")]
+    assert one @ other > 0.95
+
+
 def test_leaks(spark, empty):
     items = [(i, passage(25)) for i in range(8)] + [(8, None), (9, "")]
     texts = [passage(120) for _ in range(60)]
