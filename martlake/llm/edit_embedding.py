@@ -17,11 +17,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlake import session
 from martlake.llm import spread
 
 SAMPLES = 128
 PERIOD = 4096
 LONGEST = 1 << 40
+LARGE = 1000
 
 
 @cache
@@ -103,27 +105,46 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def near_copies(prints: DataFrame, min_likeness: float = 0.8, bands: int = 32) -> DataFrame:
-    """Link each document to an earlier near copy of it: (id, of_id, likeness).
-
-    A band is a run of samples. Documents that agree on a whole band are
-    candidates: each is compared with the first document of its bucket, so a
-    bucket of any size costs one row per member, and is verified on all samples.
+    """Link documents to all earlier near copies of them: (id, of_id, likeness).
+
+    Equal fingerprints are linked to their first document, which stands for
+    them in all other links. A band is a run of samples; documents that agree
+    on a whole band are compared on all samples. Near copies with fewer
+    differing samples than there are bands agree on several bands, so a large
+    bucket is split by the bands after its own without losing a link. Less
+    alike ones are found if they happen to agree on a band.
     """
     width = SAMPLES // bands
+    agreed = max(1, bands - int((1 - min_likeness) * SAMPLES + 1e-9))
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             alike = [likeness(a, b) for a, b in zip(batch["fingerprint"], batch["of"], strict=True)]
             yield batch.assign(likeness=alike)[["id", "of_id", "likeness"]]
 
+    firsts = prints.groupBy("fingerprint").agg(F.min("id").alias("of_id"))
+    copies = prints.join(firsts, "fingerprint").where("id > of_id").select("id", "of_id", F.lit(1.0).alias("likeness")).distinct()
     keys = F.array(*[F.xxhash64(F.lit(b), F.expr(f"substring(fingerprint, {b * width + 1}, {width})"))
                      for b in range(bands)])
-    banded = prints.withColumn("band", F.explode(keys))
-    first = banded.groupBy("band").agg(F.min(F.struct("id", "fingerprint")).alias("first"))
-    pairs = (banded.join(first, "band").where("id > first.id")
-             .select("id", "fingerprint", F.col("first.id").alias("of_id"), F.col("first.fingerprint").alias("of")))
+    members = (firsts.select(F.col("of_id").alias("id"), "fingerprint", keys.alias("parts"))
+               .select("*", F.posexplode("parts").alias("band", "bucket")))
+    pairs = None
+    for depth in range(1, agreed + 1):
+        members = session.stage(members, "buckets")
+        large = members.groupBy("bucket").count().where(F.col("count") > LARGE).select("bucket")
+        split = depth < agreed and not large.isEmpty()
+        whole = members.join(large, "bucket", "left_anti") if split else members
+        earlier = whole.select("bucket", F.col("id").alias("of_id"), F.col("fingerprint").alias("of"))
+        some = whole.join(earlier, "bucket").where("id > of_id").select("id", "fingerprint", "of_id", "of")
+        pairs = some if pairs is None else pairs.union(some)
+        if not split:
+            break
+        members = (members.join(large, "bucket", "left_semi")
+                   .select("id", "fingerprint", "parts", "band", "bucket", F.posexplode("parts").alias("next", "part"))
+                   .where("next > band")
+                   .select("id", "fingerprint", "parts", F.col("next").alias("band"), F.xxhash64("bucket", "part").alias("bucket")))
     return (pairs.dropDuplicates(["id", "of_id"]).mapInPandas(verify, "id long, of_id long, likeness double")
-            .where(F.col("likeness") >= min_likeness))
+            .where(F.col("likeness") >= min_likeness).union(copies))
 
 
 def _halves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -75,6 +75,25 @@ def test_near_copies_by_edit_distance(spark):
     assert not [r for r in got.collect() if 3 in (r.id, r.of_id)]
 
 
+@pytest.mark.parametrize("large", [1000, 2])
+def test_near_copies_behind_an_unlike_first(spark, monkeypatch, large):
+    """Every band of the near copies is also one of an earlier document that is unlike them."""
+    monkeypatch.setattr(edit_embedding, "LARGE", large)
+    r = np.random.default_rng(2)
+    base = r.integers(1, 256, 128, dtype=np.uint8)
+    made = []
+    for i in range(36):
+        some = r.integers(1, 256, 128, dtype=np.uint8) if i < 32 else base.copy()
+        if i < 32:
+            some[4 * i:4 * i + 4] = base[4 * i:4 * i + 4]
+        else:
+            some[r.choice(128, 10, replace=False)] = 0
+        made.append((i, some.tobytes()))
+    got = edit_embedding.near_copies(spark.createDataFrame(made, "id long, fingerprint binary")).collect()
+    want = {(i, j) for i, a in made for j, b in made if j < i and edit_embedding.likeness(a, b) >= 0.8}
+    assert want and {(r.id, r.of_id) for r in got} == want
+
+
 def test_repeated_passages(docs, rows, empty):
     seen, want = set(), {}
     for i, text in sorted(distinct(rows).items()):
