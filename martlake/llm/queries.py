@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import (compression_language, edit_embedding, gray_simhash, indexing_quality, latent_leaks,
-                          pattern_packing, phrase_dedup, shard_packing, token_files, warc_index)
+from martlake.llm import (collocations, compression_language, edit_embedding, gray_simhash, indexing_quality, latent_leaks,
+                          pattern_packing, phrase_dedup, piece_merges, shard_packing, token_files, warc_index)
 from martlake.llm.tokens import tokenizer_file
 
 
@@ -83,3 +83,17 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _fold(5) == 0
     model = indexing_quality.fit(docs, _table(spark, folder, "labels").where(~held_out))
     return indexing_quality.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most."""
+    return collocations.best_phrases(_table(spark, folder, "documents"))
+
+
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded with a SentencePiece model and decoded again: digests of both."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    found = piece_merges.decoded(piece_merges.encoded(_table(spark, folder, "documents").select("doc_id", "text"), model), model)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -49,6 +49,31 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """starts[0], starts[0] + 1, ... for lengths[0] numbers, then the same for the next start, and so on."""
+    ends = np.cumsum(lengths)
+    return np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
+def distinct_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
+                  kind: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """One run for each distinct content (and kind), and for each run the number of its equal.
+
+    Runs are sorted by hash and then compared, so that equal hashes of unlike
+    runs do no harm: such runs stay apart, if need be more often than needed.
+    """
+    hashes = mix(run_hashes(values.astype(np.uint64) + np.uint64(1), starts, starts + lengths) + np.asarray(kind).astype(np.uint64))
+    _, first, same = np.unique(hashes, return_index=True, return_inverse=True)
+    model = first[same]
+    unlike = (lengths != lengths[model]) | (kind != (kind if np.isscalar(kind) else kind[model]))
+    alike = np.flatnonzero(~unlike)
+    sizes = lengths[alike]
+    other = values[ranges(starts[alike], sizes)] != values[ranges(starts[model[alike]], sizes)]
+    unlike[np.repeat(alike, sizes)[other]] = True
+    same[unlike] = len(first) + np.arange(int(unlike.sum()))
+    return np.append(first, np.flatnonzero(unlike)), same
+
+
 class Words:
     """The words of some texts: ``hashes`` in order, and ``first``, the first word of each text and the end."""
 
