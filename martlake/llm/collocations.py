@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlake import session
-from martlake.llm import spread
+from martlake.llm import sieve, spread
 from martlake.llm.words import chunks, column, distinct_runs, mix, ranges, run_hashes
 
 SCALE = 1_000_000
@@ -31,8 +31,6 @@ GAPS = BREAKS.copy()
 GAPS[[0x20, 0x09]] = True
 # What is known of a phrase: it is frequent; longer ones may grow from it; it has a place in the ranking to defend.
 FREQUENT, GROWS, RANKS = 1, 2, 4
-SLOTS = 1 << 23
-PER_WORD = 16
 
 
 def _language_keys(languages: pa.Array) -> np.ndarray:
@@ -42,28 +40,20 @@ def _language_keys(languages: pa.Array) -> np.ndarray:
 
 
 def _slots(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, languages: np.ndarray) -> np.ndarray:
-    return (mix(run_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends) + languages) % np.uint64(SLOTS)).astype(np.int64)
+    return (mix(run_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends) + languages) % np.uint64(sieve.SLOTS)).astype(np.int64)
 
 
 def _marks(phrases: DataFrame) -> np.ndarray:
-    """The marks of (lang, phrase, marks) in a table of fixed size.
-
-    Phrases that share a slot share their marks. Then some are counted without
-    need, but none is missed.
-    """
+    """The marks of (lang, phrase, marks) as a table to look slots up in."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = column(batch, "phrase").cast(pa.large_binary())
             edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
             data = np.frombuffer(texts.buffers()[2], np.uint8)[edges[0]:edges[-1]]
             slots = _slots(data, edges[:-1] - edges[0], edges[1:] - edges[0], _language_keys(column(batch, "lang")))
-            bits = column(batch, "marks").to_numpy().astype(np.int64) << slots % PER_WORD * 4
-            yield pa.RecordBatch.from_arrays([pa.array(slots // PER_WORD), pa.array(bits)], ["at", "bits"])
+            yield pa.RecordBatch.from_arrays([pa.array(slots), column(batch, "marks")], ["slot", "marks"])
 
-    table = np.zeros(SLOTS // PER_WORD, np.int64)
-    found = phrases.select("lang", "phrase", "marks").mapInArrow(run, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
-    table[found["at"].to_numpy()] = found["bits"].to_numpy()
-    return table
+    return sieve.table(phrases.select("lang", "phrase", "marks").mapInArrow(run, "slot long, marks int"))
 
 
 def _counted(docs: DataFrame, length: int, marks: np.ndarray | None = None) -> DataFrame:
@@ -80,7 +70,7 @@ def _counted(docs: DataFrame, length: int, marks: np.ndarray | None = None) -> D
         some = np.union1d(first, second)
         slots = _slots(data, edges[some], edges[some + length - 1] - 1, languages[some])
         known = np.zeros(len(edges), np.int64)
-        known[some] = marks[slots // PER_WORD] >> slots % PER_WORD * 4
+        known[some] = sieve.marks(marks, slots)
         both = known[first] & known[second] & FREQUENT > 0
         return inside[both & ((known[first] & GROWS > 0) | (known[second] & RANKS > 0))]
 

@@ -138,8 +138,8 @@ def pieces(docs: DataFrame, tokenizer: str, size: int = SIZE, id_col: str = "doc
         coder = encoder(tokenizer)
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["id"], batch["text"], strict=True):
-                ids = coder.encode(text) + end
+            for doc, found in zip(batch["id"], coder.encode(batch["text"]), strict=True):
+                ids = found.tobytes() + end
                 total = len(ids) // 4
                 edges = [0, *range((total - 1) % size + 1, total + 1, size)]
                 rows += [(doc, i, a, b - a, zlib.crc32(ids[4 * a:4 * b])) for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False))]

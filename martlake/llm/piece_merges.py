@@ -1,10 +1,4 @@
-"""Encode and decode texts with a SentencePiece BPE model, all words of a batch at once.
-
-The symbols of all distinct words lie in one flat array. Each round finds the
-best pair of every word, merges it wherever that is safe, and closes the gaps;
-words without a pair left leave the array. A word costs its rounds once per
-batch, however often it occurs.
-"""
+"""Encode and decode texts with a SentencePiece BPE model, all distinct words of a batch at once."""
 
 from __future__ import annotations
 
@@ -17,13 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from martlake.llm import spread
+from martlake.llm.merges import Merges
 from martlake.llm.words import column, distinct_runs, ranges
 
 SPACE = "▁"
-SLICE = 1 << 21
+SLICE = 1 << 19
 WORD_START = re.compile(f"(?<!{SPACE}){SPACE}")
 NORMAL, CONTROL, BYTE = 1, 3, 6
-NONE = np.iinfo(np.int32).max
 
 
 class PieceModel:
@@ -52,7 +46,7 @@ class PieceModel:
         for piece, i in normal.items():
             if len(piece) == 1:
                 self.letters[ord(piece)] = i
-        self._pairs(normal, np.array([piece.score for piece in model.pieces]))
+        self.merges = self._merges(normal, np.array([piece.score for piece in model.pieces]))
 
         surfaces = [piece.piece.replace(SPACE, " ").encode() if kind == NORMAL else b"" for piece, kind in zip(model.pieces, kinds, strict=True)]
         for value, i in enumerate(self.bytes):
@@ -62,7 +56,7 @@ class PieceModel:
         self.surface = np.frombuffer(b"".join(surfaces), np.uint8)
         self.spaced = np.array([piece.piece.startswith(SPACE) for piece in model.pieces])
 
-    def _pairs(self, normal: dict[str, int], scores: np.ndarray) -> None:
+    def _merges(self, normal: dict[str, int], scores: np.ndarray) -> Merges:
         """Every way to make a piece of two symbols, with the piece's rank: 0 merges first."""
         rows = []
         for piece, i in normal.items():
@@ -73,67 +67,7 @@ class PieceModel:
                     rows.append((*pair, i))
         left, right, made = np.array(rows).T
         _, ranks = np.unique(-scores, return_inverse=True)
-        order = np.argsort(left << 32 | right)
-        self.keys = (left << 32 | right)[order]
-        self.made, self.ranks = made[order], ranks[made[order]].astype(np.int32)
-        # A piece is hasty if it can merge again before, or along with, pairs of its own rank.
-        self.hasty = np.zeros(self.size + 0x110000, bool)
-        for part in (left, right):
-            inside = part < self.size
-            self.hasty[part[inside][ranks[made[inside]] <= ranks[part[inside]]]] = True
-
-    def pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rank of each pair and what it merges to."""
-        key = left << 32 | right
-        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        return np.where(self.keys[at] == key, self.ranks[at], NONE), self.made[at]
-
-    def merged(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge the symbols of each word (ascending numbers) until no pair is left: (symbols, words).
-
-        Among a word's best pairs the leftmost merges first. The others of the
-        same rank merge in the same round unless what they make is hasty.
-        """
-        done = []
-        rank, made = np.full(len(symbols), NONE), np.zeros(len(symbols), np.int64)
-        rank[:-1], made[:-1] = self.pairs(symbols[:-1], symbols[1:])
-        rank[:-1][word[:-1] != word[1:]] = NONE
-        while len(symbols):
-            fresh = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-            sizes = np.diff(np.append(fresh, len(word)))
-            least = np.minimum.reduceat(rank, fresh)
-            going = np.repeat(least != NONE, sizes)
-            if not going.all():
-                done.append((symbols[~going], word[~going]))
-                symbols, word, rank, made = symbols[going], word[going], rank[going], made[going]
-                sizes, least = sizes[least != NONE], least[least != NONE]
-                if not len(symbols):
-                    break
-            best = np.flatnonzero(rank == np.repeat(least, sizes))
-            first = np.append(True, word[best[1:]] != word[best[:-1]])
-            group = np.cumsum(first) - 1
-            hasty = np.bincount(group, self.hasty[made[best]]) > 0
-            # In a row of overlapping pairs every other one merges, from the left.
-            run = np.append(True, np.diff(best) != 1) | first
-            odd = (np.arange(len(best)) - np.flatnonzero(run)[np.cumsum(run) - 1]) % 2 == 1
-            at = best[first | ~(hasty[group] | odd)]
-            symbols[at] = made[at]
-            keep = np.ones(len(symbols), bool)
-            keep[at + 1] = False
-            symbols, word, rank, made = symbols[keep], word[keep], rank[keep], made[keep]
-            at -= np.arange(len(at))
-            changed = np.zeros(len(symbols), bool)
-            changed[at] = changed[at[at > 0] - 1] = True
-            near = np.flatnonzero(changed)
-            rank[near] = NONE
-            near = near[near + 1 < len(word)]
-            near = near[word[near] == word[near + 1]]
-            rank[near], made[near] = self.pairs(symbols[near], symbols[near + 1])
-        if not done:
-            return symbols, word
-        symbols, word = (np.concatenate(x) for x in zip(*done, strict=True))
-        order = np.argsort(word, kind="stable")
-        return symbols[order], word[order]
+        return Merges(left, right, made, ranks[made])
 
     def with_bytes(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Write characters outside the vocabulary as the ids of their bytes."""
@@ -170,7 +104,7 @@ class PieceModel:
         sizes = np.diff(np.append(starts, len(text)))
         first, same = distinct_runs(text, starts, sizes)
         symbols = self.letters[text[ranges(starts[first], sizes[first])]]
-        ids, word = self.with_bytes(*self.merged(symbols, np.repeat(np.arange(len(first)), sizes[first])))
+        ids, word = self.with_bytes(*self.merges.merged(symbols, np.repeat(np.arange(len(first)), sizes[first])))
         lengths = np.bincount(word, minlength=len(first))
         counts += np.bincount(np.asarray(owners)[np.searchsorted(begins, starts, side="right") - 1], lengths[same],
                               len(counts)).astype(np.int64)

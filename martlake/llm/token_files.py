@@ -130,16 +130,15 @@ def write(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "doc_id",
             return
         coder = encoder(tokenizer)
         kind = "<u2" if coder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        end = np.array([END], "<u4").tobytes()
+        end = np.array([END], kind).tobytes()
         system, path = files.fresh(f"{folder}/ids", "ids")
         documents, lengths = [], []
         with system.open_output_stream(path) as out:
             batch = first
             while batch is not None:
-                for text in batch["text"]:
-                    ids = np.frombuffer(coder.encode(text) + end, "<u4")
-                    out.write(ids.astype(kind).tobytes())
-                    lengths.append(len(ids))
+                for ids in coder.encode(batch["text"]):
+                    out.write(ids.astype(kind).tobytes() + end)
+                    lengths.append(len(ids) + 1)
                 documents.append(batch["id"].to_numpy())
                 batch = next(batches, None)
             ends = np.cumsum(lengths)

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import json
 import os
-import re
+from collections.abc import Iterable, Iterator
 from functools import cache
 from pathlib import Path
 
 import numpy as np
 
+from martlake.llm.merges import Merges
+from martlake.llm.words import distinct_runs, ranges
+
 END = 0
-MOST_WORDS = 1_500_000
-# A space between two other characters that are not white space always starts a new token.
-SPLIT = re.compile(r"(?<=\S) (?=\S)")
-UNSAFE = re.compile(r" (?:\s|(?<=\s\s))")
+MOST_WORDS = 400_000
+CHUNK = 1 << 19
 MARKS = frozenset(",.;:!?")
+# White space by code point. What Python counts as such includes all that tokenizers do.
+WHITE = np.zeros(0x110000, bool)
+WHITE[[i for i in range(0x3001) if chr(i).isspace()]] = True
 # Byte-level vocabularies write each byte as a printable character: printable Latin-1 as itself, the rest from 256 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in PRINTABLE)}
@@ -24,31 +29,14 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
-class _Known(dict):
-    """Word to ids; a word that is not there is encoded and kept."""
-
-    def __init__(self, tokenizer, space: str, marks: dict[str, bytes] | None = None):
-        self.tokenizer, self.model, self.space = tokenizer, tokenizer.model, space
-        self.marks = self if marks is None else marks
-
-    def __missing__(self, word: str) -> bytes:
-        if word.isalpha():  # letters are one unit to the tokenizer: merge them without its other steps
-            text = (self.space + word).encode("utf-8").decode("latin-1").translate(BYTE_LETTERS)
-            ids = np.array([token.id for token in self.model.tokenize(text)], "<u4").tobytes()
-        elif word[-1:] in MARKS and word[:-1].isalpha():
-            ids = self[word[:-1]] + self.marks[word[-1]]
-        else:
-            ids = np.array(self.tokenizer.encode(self.space + word, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
-        return ids
-
-
 class Encoder:
-    """Gives each text's ids as little-endian unsigned 32-bit integers.
+    """Gives the ids of texts as unsigned 32-bit integers.
 
     The tokenizer never joins characters across a space that stands between
     two words, so a text's ids are those of its words, each with its space.
-    Words seen before are looked up; the store starts anew when it is full.
+    Each distinct word of a batch is looked up once, and those seen before are
+    known; the store starts anew when it is full. Texts that hold the name of
+    a special token are encoded whole, as the tokenizer cuts them there.
     """
 
     def __init__(self, path: str):
@@ -56,18 +44,84 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.first = _Known(self.tokenizer, "")
-        self.later = _Known(self.tokenizer, " ", self.first)
-
-    def encode(self, text: str) -> bytes:
-        if not text:
-            return b""
-        if len(self.first) + len(self.later) > MOST_WORDS:
-            self.first.clear()
-            self.later.clear()
-        first, *rest = SPLIT.split(text) if UNSAFE.search(text) else text.split(" ")
-        return self.first[first] + b"".join(map(self.later.__getitem__, rest))
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        vocabulary = model["vocab"]
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        left, right, made = np.array([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]).T
+        self.merges = Merges(left, right, made, np.arange(len(pairs)))
+        self.bytes = np.array([vocabulary[chr(BYTE_LETTERS.get(byte, byte))] for byte in range(256)])
+        self.marks = {mark: np.array([vocabulary[mark]], "<u4").tobytes() for mark in MARKS}
+        self.known: dict[str, bytes] = {}
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Find the ids of new words, each with the space before it if there is one.
+
+        Letters are one unit to the tokenizer, and so is a mark behind them: the
+        letters of all words are merged together. Other words take all its steps.
+        """
+        merged, marked = {}, []
+        for word in words:
+            letters = word.removeprefix(" ")
+            if letters.isalpha():
+                merged[word] = None
+            elif letters[-1:] in MARKS and letters[:-1].isalpha():
+                marked.append(word)
+                if word[:-1] not in self.known:
+                    merged[word[:-1]] = None
+            else:
+                self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        texts = [word.encode() for word in merged]
+        if texts:
+            symbols = self.bytes[np.frombuffer(b"".join(texts), np.uint8)]
+            ids, word = self.merges.merged(symbols, np.repeat(np.arange(len(texts)), [len(text) for text in texts]))
+            data = ids.astype("<u4").tobytes()
+            ends = (4 * np.cumsum(np.bincount(word))).tolist()
+            self.known.update(zip(merged, (data[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.marks[word[-1]]
+
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        held, length = [], 0
+        for text in texts:
+            held.append(text)
+            length += len(text)
+            if length >= CHUNK:
+                yield from self._encode(held)
+                held, length = [], 0
+        yield from self._encode(held)
+
+    def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        whole = {i for i, text in enumerate(texts) if any(name in text for name in self.special)}
+        plain = ["" if i in whole else text for i, text in enumerate(texts)]
+        letters = np.frombuffer("".join(plain).encode("utf-32-le"), np.uint32)
+        edges = np.cumsum([0, *map(len, plain)])
+        words, ids = np.zeros(len(texts) + 1, np.int64), np.zeros(0, np.uint32)
+        if len(letters):
+            gap = WHITE[letters]
+            begins = np.zeros(len(letters), bool)
+            begins[1:-1] = (letters[1:-1] == ord(" ")) & ~gap[:-2] & ~gap[2:]
+            # A space at the edge of a text stands between two texts, not between two words.
+            inner = edges[(edges > 0) & (edges < len(letters))]
+            begins[inner - 1] = False
+            begins[inner] = True
+            begins[0] = True
+            starts = np.flatnonzero(begins)
+            first, same = distinct_runs(letters, starts, np.diff(np.append(starts, len(letters))))
+            if len(self.known) > MOST_WORDS:
+                self.known.clear()
+            ends = np.append(starts[1:], len(letters))[first]
+            text = "".join(plain)
+            distinct = [text[a:b] for a, b in zip(starts[first].tolist(), ends.tolist(), strict=True)]
+            self.learn(word for word in distinct if word not in self.known)
+            found = [self.known[word] for word in distinct]
+            sizes = np.array([len(x) // 4 for x in found])
+            ids = np.frombuffer(b"".join(found), "<u4")[ranges((np.cumsum(sizes) - sizes)[same], sizes[same])]
+            words = np.append(0, np.cumsum(sizes[same]))[np.searchsorted(starts, edges)]
+        for i, (begin, end) in enumerate(zip(words.tolist(), words[1:].tolist(), strict=False)):
+            yield np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, "<u4") if i in whole else ids[begin:end]
 
 
 @cache

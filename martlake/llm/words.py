@@ -2,18 +2,22 @@
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form
 feed and carriage return. Hashes are polynomials modulo 2**64, so that the
-hash of any run of bytes or words is the difference of two running sums.
+hash of any run of bytes or words is the difference of two running sums. Long
+runs of bytes can be built to collide under them, so long words have a
+digest's first bytes instead.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
+LONG_WORD = 256
 BASE = 0x9E3779B97F4A7C15
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
@@ -89,6 +93,9 @@ class Words:
         self.starts, self.ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
         self.first = np.searchsorted(self.starts, offsets)
         self.hashes = run_hashes(data.astype(np.uint64) + np.uint64(1), self.starts, self.ends)
+        for i in np.flatnonzero(self.ends - self.starts >= LONG_WORD):
+            digest = hashlib.blake2b(data[self.starts[i]:self.ends[i]], digest_size=8)
+            self.hashes[i] = int.from_bytes(digest.digest(), "little")
 
     def text(self, begin: int, end: int) -> bytes:
         """Words begin to end - 1, joined by one space."""

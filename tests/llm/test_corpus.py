@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from martlake.llm import (compression_language, edit_embedding, gray_simhash, indexing_quality, latent_leaks,
@@ -153,20 +154,24 @@ def test_gray_index_finds_all_pairs():
     assert set(zip(one.tolist(), other.tolist(), strict=True)) == want
 
 
+def library_ids(texts):
+    """Ids from a tokenizer of its own, with the library's settings."""
+    return [found.ids for found in Tokenizer.from_file(tokenizer_file()).encode_batch(texts, add_special_tokens=False)]
+
+
 def test_words_give_the_ids_of_the_whole_text():
-    coder = Encoder(tokenizer_file())
     texts = ["a  b", " a", "\n x\n \ny", "don't  stop 12 34ab!?", "<|endoftext|>", "é É. ñandú,"]
     texts += ["".join(rng.choice(" \n\tab.1'sé\u0085") for _ in range(12)) for _ in range(500)]
-    for text in texts:
-        assert np.frombuffer(coder.encode(text), "<u4").tolist() == coder.tokenizer.encode(text, add_special_tokens=False).ids
+    texts += ["", "x", "", "say <|endoftext|> twice <|endoftext|>", "a\u3000 b \u00a0 c"]
+    assert [ids.tolist() for ids in Encoder(tokenizer_file()).encode(texts)] == library_ids(texts)
 
 
 def test_token_files(docs, rows, empty):
-    coder, at, want = Encoder(tokenizer_file()), 0, []
-    for i, text in sorted((-1 if i is None else i, text or "") for i, text, *_ in rows):
-        ids = coder.encode(text) + bytes(4)
-        want.append((i, at, len(ids) // 4, zlib.crc32(ids)))
-        at += len(ids) // 4
+    at, want = 0, []
+    texts = sorted((-1 if i is None else i, text or "") for i, text, *_ in rows)
+    for (i, _), found in zip(texts, library_ids([text for _, text in texts]), strict=True):
+        want.append((i, at, len(found) + 1, zlib.crc32(np.array([*found, 0], "<u4").tobytes())))
+        at += len(found) + 1
     got = token_files.round_trip(docs, tokenizer_file()).collect()
     assert sorted((-1 if r[0] is None else r[0], *r[1:]) for r in got) == sorted(want)
     assert token_files.round_trip(empty, tokenizer_file()).count() == 0
