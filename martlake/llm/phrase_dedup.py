@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlake.llm import spread
+from martlake import session
+from martlake.llm import sieve, spread
 from martlake.llm.words import Words, chunks, column, run_hashes
 
 WINDOW = 20
@@ -71,7 +72,8 @@ class Anchored:
         return found
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchors(batches: Iterator[pa.RecordBatch], recurring: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Each text's anchors and how often it has them; only those that may be recurring ones, if these are given."""
     for batch in batches:
         for begin, end, words in chunks(column(batch, "text")):
             found = Anchored(words)
@@ -79,6 +81,8 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             doc, anchor = found.doc[order], found.anchor[order]
             fresh = np.ones(len(order), bool)
             fresh[1:] = (doc[1:] != doc[:-1]) | (anchor[1:] != anchor[:-1])
+            if recurring is not None:
+                fresh &= sieve.marks(recurring, anchor % sieve.SLOTS) > 0
             first = np.flatnonzero(fresh)
             times = np.add.reduceat(1 + found.repeats_within()[order], first) if len(first) else first
             rows = pa.array(doc[first])
@@ -225,13 +229,18 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spread.small_batches(spark)
     # Both joins below take whole rows dealt by the same key, so Spark moves the texts once and reads them twice.
     whole = docs.withColumns({"_doc": spread.whole_key(id_col), "_text_key": F.xxhash64(F.coalesce(text_col, F.lit("")))})
-    anchors = whole.select(*DOC, F.col(text_col).alias("text")).mapInArrow(
-        _anchors, "_doc long, _text_key long, anchor long, times int")
-    recurring = (anchors.groupBy("anchor").agg(F.sum("times").alias("times"), F.max("times").alias("most"),
-                                               F.min("_text_key").alias("one"), F.max("_text_key").alias("other"))
-                 .where("most > 1 or one <> other")
-                 .select("anchor", F.ceil(F.col("times") / SHARD_RUNS).cast("int").alias("shards")))
-    texts = whole.select(*DOC)
+    texts = whole.select(*DOC, F.col(text_col).alias("text"))
+    anchored = "_doc long, _text_key long, anchor long, times int"
+    repeated = (texts.mapInArrow(_anchors, anchored).groupBy("anchor")
+                .agg(F.sum("times").alias("times"), F.max("times").alias("most"),
+                     F.min("_text_key").alias("one"), F.max("_text_key").alias("other"))
+                .where("most > 1 or one <> other"))
+    recurring = session.stage(
+        repeated.select("anchor", F.ceil(F.col("times") / SHARD_RUNS).cast("int").alias("shards")), "recurring-anchors")
+    # Most anchors occur once. The table of recurring ones keeps the others from being shuffled back to their texts.
+    known = sieve.table(recurring.select(F.pmod("anchor", F.lit(sieve.SLOTS)).alias("slot"), F.lit(1).alias("marks")))
+    anchors = texts.mapInArrow(lambda batches: _anchors(batches, known), anchored)
+    texts = texts.select(*DOC)
     original = (texts.groupBy("_text_key").agg(F.min("_doc").alias("original"), F.max("_doc").alias("last"))
                 .where("original < last"))
     copies = texts.join(original, "_text_key").where("_doc > original").select(*DOC).distinct()
