@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import rules as rule_ops
-from .session import stage
+from .session import run_folder, stage
 from .operators.lookup import sku_dim_flat as _sku_dim_flat
-from .plans import approx, dims, facts, logs, reports, state, summaries
+from .plans import approx, day_totals, dims, facts, logs, reports, state, summaries
 from .sources import topics
 from .sources.landing import landed_records
 from .sources.tables import Inputs
@@ -52,6 +52,20 @@ def dim_sync(spark, root) -> DataFrame:
     return dims.dim_sync(t.dim_store, t.dim_rules, t.db_changes)
 
 
+def dim_history(spark, root) -> DataFrame:
+    """Every version of every dimension row with the time it was valid, stored by dimension table."""
+    t = _in(spark, root)
+    path = run_folder(spark, "dim_history")
+    history = dims.dimension_history(t.dim_store, t.dim_rules, t.db_changes)
+    history.write.partitionBy("sink_table").parquet(path)
+    return spark.read.schema(history.schema).parquet(path).select(*history.columns)
+
+
+def trade_day_totals(spark, root) -> DataFrame:
+    """Each day's orders, buyers, sales, payments and refunds, from all change records."""
+    return day_totals.trade_day_totals(_in(spark, root).db_changes)
+
+
 def order_revision_deltas(spark, root) -> DataFrame:
     """Revised order lines as deltas, first version whole and then changes, so that a sum counts each line once."""
     return facts.order_revision_deltas(_in(spark, root).order_line_versions)

@@ -10,7 +10,7 @@ and no row's history is ever gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.cdc import ROW_CHANGE_TYPES, business_changes
@@ -83,3 +83,50 @@ def dim_sync(store: DataFrame, rules_log: DataFrame, changes: DataFrame) -> Data
     rules = current_dim_rules(rules_log)
     live = rules.select("sink_table").distinct()
     return apply_changes(store, live, routed_dimension_changes(changes, rules))
+
+
+def dimension_history(store: DataFrame, rules_log: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every dimension row, with the seconds between which it held.
+
+    ``valid_from`` is null for what the store already had, ``valid_to`` for
+    what still holds; the latter rows are :func:`dim_sync`'s. Of several
+    changes in one second the last state counts, and a change that alters no
+    cell starts no version. Rows that nothing changed pass by all windows. The
+    changes of one row are ordered in one task, a few columns at a time.
+    """
+    rules = current_dim_rules(rules_log)
+    live = rules.select("sink_table").distinct()
+    base = store.join(F.broadcast(live), "sink_table", "left_semi").select(*KEYS, "cells")
+    routed = routed_dimension_changes(changes, rules)
+    touched = routed.select(*KEYS).distinct()
+    never = F.lit(None).cast("bigint")
+    unchanged = base.join(touched, KEYS, "left_anti").select(*KEYS, "cells", never.alias("valid_from"), never.alias("valid_to"))
+
+    stored = base.join(touched, KEYS, "left_semi").select(
+        *KEYS, F.lit("stored").alias("type"), F.col("cells").alias("kept"), F.lit(_FIRST).alias("ts"), F.lit(_FIRST).alias("seq"))
+    # Column names of the source schemas: a few dozen, however many rows there are.
+    columns = (rules.select(F.explode(F.split("sink_columns", ",")).alias("k"))
+               .union(stored.select(F.explode(F.map_keys("kept")))).distinct())
+    names = sorted(row["k"] for row in columns.collect())
+
+    row = Window.partitionBy(*KEYS).orderBy("ts", "seq")
+    life = Window.partitionBy(*KEYS, "life").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
+
+    def last_value(name: str) -> Column:
+        """The cell since the row was last deleted. A stored cell can hold a null; a change never sets one."""
+        value = F.col("kept")[name]
+        given = F.map_contains_key("kept", name) & (value.isNotNull() | (F.col("type") == "stored"))
+        return F.last(F.when(given, F.struct(value.alias("v"))), ignorenulls=True).over(life)
+
+    cells = F.array(*(F.struct(F.lit(name).alias("k"), last_value(name).alias("v")) for name in names))
+    states = (stored.unionByName(routed)
+              .withColumn("life", F.count(F.when(F.col("type") == "delete", 1)).over(row.rowsBetween(Window.unboundedPreceding, 0)))
+              .select(*KEYS, "ts", "seq", F.when(F.col("type") != "delete", cells).alias("state")))
+    versions = (states.withColumn("next", F.lead("ts").over(row)).where(~F.col("ts").eqNullSafe(F.col("next")))
+                .withColumn("before", F.lag("state").over(row)).where(~F.col("state").eqNullSafe(F.col("before")))
+                .withColumn("valid_to", F.lead("ts").over(row)).where(F.col("state").isNotNull()))
+    present = F.filter("state", lambda cell: cell["v"].isNotNull())
+    changed = versions.select(
+        *KEYS, F.map_from_entries(F.transform(present, lambda cell: F.struct(cell["k"], cell["v"]["v"]))).alias("cells"),
+        F.when(F.col("ts") != _FIRST, F.col("ts")).alias("valid_from"), "valid_to")
+    return unchanged.unionByName(changed)

@@ -9,14 +9,16 @@ output folder, as separate deployed queries would.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import schemas, session
 from ..operators.rules import current_dim_rules, current_fact_rules
 from ..plans import facts as batch_facts
+from ..plans.day_totals import COLUMNS as TOTAL_COLUMNS
 from ..plans.summaries import REFUND_WINDOW_COLUMNS, SKU_WINDOW_COLUMNS
 from ..sources.landing import LANDED_COLUMNS
 from ..sources.tables import read_table, table_path
-from . import facts, summaries
+from . import day_totals, enriched, facts, revisions, summaries
 from . import logs as log_streams
 from .io import BatchSink, folder_stream, run_to_files, table_pattern
 
@@ -111,6 +113,61 @@ def stream_dim_sync(spark, root, sources: Sources | None = None) -> DataFrame:
     return facts.dimension_rows(table.read(), rules)
 
 
+def stream_trade_day_totals(spark, root, sources: Sources | None = None, base: str | None = None,
+                            trigger: dict | None = None) -> DataFrame:
+    """Day totals of orders, payments and refunds in a stored table that every micro-batch updates.
+
+    With a folder as ``base`` a later call goes on where this one stopped. By
+    default the call returns once the input is drained; another ``trigger``,
+    such as ``{"processingTime": "5 seconds"}``, keeps the query running.
+    """
+    src = _sources(spark, root, sources)
+    own = _run(spark, "stream_trade_day_totals")
+    base = base or own
+    query = day_totals.day_totals_stream(src.changes(), f"{base}/table", f"{base}/ck", trigger or {"availableNow": True})
+    if not trigger:
+        query.awaitTermination()
+    return day_totals.stored_totals(spark, f"{base}/table").select(*TOTAL_COLUMNS)
+
+
+def stream_order_detail_enriched(spark, root, sources: Sources | None = None, base: str | None = None,
+                                 trigger: dict | None = None) -> DataFrame:
+    """Order lines with names from dimensions that change while the job runs. ``base`` and ``trigger`` as above."""
+    src = _sources(spark, root, sources)
+    own = _run(spark, "stream_order_detail_enriched")
+    base = base or own
+    query = enriched.enriched_lines_stream(src.changes(), src.table("dim_store"), src.table("dim_rules"), base,
+                                           trigger or {"availableNow": True})
+    if not trigger:
+        query.awaitTermination()
+    return enriched.stored_lines(spark, base)
+
+
+def _line_versions(spark, root, sources: Sources | None, base: str | None) -> DataFrame:
+    own = _run(spark, "order_line_versions")
+    base = base or own
+    versions = revisions.line_versions(_sources(spark, root, sources).changes())
+    run_to_files(versions, f"{base}/out", f"{base}/ck")
+    return spark.read.schema(versions.schema).parquet(f"{base}/out")
+
+
+def stream_revised_order_lines(spark, root, sources: Sources | None = None, base: str | None = None) -> DataFrame:
+    """Order lines published at once and revised when an activity or coupon arrives: the last version of each.
+
+    With a folder as ``base`` a later call goes on where this one stopped.
+    """
+    return revisions.current_lines(_line_versions(spark, root, sources, base))
+
+
+def stream_sku_day_sales(spark, root, sources: Sources | None = None, base: str | None = None) -> DataFrame:
+    """Pieces and amounts per sku and day from revised order lines, each counted once whatever its number of versions."""
+    signed = revisions.signed_lines(_line_versions(spark, root, sources, base))
+    day = F.to_date(F.timestamp_seconds("ts")).alias("cur_date")
+    return signed.groupBy(day, "sku_id").agg(*(
+        F.coalesce(F.sum(name), F.lit(0)).cast("bigint" if name == "sku_num" else "decimal(18,2)").alias(name)
+        for name in revisions.MEASURES))
+
+
 def stream_traffic_log_split(spark, root, sources: Sources | None = None) -> DataFrame:
     """The behaviour log validated, repaired and split continuously; returns the page output."""
     src = _sources(spark, root, sources)
