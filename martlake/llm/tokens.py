@@ -14,8 +14,8 @@ from martlake.llm.merges import Merges
 from martlake.llm.words import distinct_runs, ranges
 
 END = 0
-MOST_WORDS = 400_000
-CHUNK = 1 << 19
+MOST_WORDS = 1_500_000
+CHUNK = 1 << 20
 MARKS = frozenset(",.;:!?")
 # White space by code point. What Python counts as such includes all that tokenizers do.
 WHITE = np.zeros(0x110000, bool)
@@ -61,7 +61,7 @@ class Encoder:
         Letters are one unit to the tokenizer, and so is a mark behind them: the
         letters of all words are merged together. Other words take all its steps.
         """
-        merged, marked = {}, []
+        merged, marked, others = {}, [], []
         for word in words:
             letters = word.removeprefix(" ")
             if letters.isalpha():
@@ -71,7 +71,9 @@ class Encoder:
                 if word[:-1] not in self.known:
                     merged[word[:-1]] = None
             else:
-                self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+                others.append(word)
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
         texts = [word.encode() for word in merged]
         if texts:
             symbols = self.bytes[np.frombuffer(b"".join(texts), np.uint8)]
