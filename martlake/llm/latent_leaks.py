@@ -29,6 +29,8 @@ ITEMS = 2000
 ANSWER = 5
 # Every word weighs at least this much: those of an item that very many documents hold are frequent because of it.
 LEAST_WEIGHT = 2.0
+BITS = np.zeros(66, np.uint64)
+BITS[1:65] = np.uint64(1) << np.arange(64, dtype=np.uint64)
 
 
 def columns(words: Words) -> np.ndarray:
@@ -206,9 +208,13 @@ class Shared:
         self.lengths = np.array([len(words) for words in items.words], np.int64)
         self.least = least * self.lengths - 1e-6
         self.reach = -(-self.lengths // STEP)
-        self.held = np.zeros((COLUMNS + 1, len(items.words)), np.uint8)
+        # Each item's distinct words are numbered from 1; those after the 64th share the last number, which has no bit.
+        self.places = np.zeros((COLUMNS + 1, len(items.words)), np.uint8)
+        self.marked = np.zeros(len(items.words), np.int64)
         for i, words in enumerate(items.words):
-            self.held[np.array(words, np.uint64) % np.uint64(COLUMNS), i] = 1
+            own = np.unique(np.array(words, np.uint64) % np.uint64(COLUMNS)).astype(np.int64)
+            self.places[own, i] = np.minimum(np.arange(len(own)) + 1, len(BITS) - 1)
+            self.marked[i] = min(len(own), len(BITS) - 2)
 
     def enough(self, at: np.ndarray, starts: np.ndarray, doc: np.ndarray, passage: np.ndarray, item: np.ndarray) -> np.ndarray:
         """Whether the words around each passage can hold the least share of its item; ``at`` has the words' columns."""
@@ -221,10 +227,22 @@ class Shared:
         sums = np.zeros((end - first + 1, len(self.lengths)), np.int32)
         for i in range(STEP):
             own = starts[first:end] + i
-            sums[1:] += self.held[np.where(own < ends, at[np.minimum(own, len(at) - 1)], COLUMNS)]
+            sums[1:] += self.places[np.where(own < ends, at[np.minimum(own, len(at) - 1)], COLUMNS)] != 0
         np.cumsum(sums, axis=0, out=sums)
         return sums[high - first, item] - sums[low - first, item] >= self.least[item]
 
+    def distinct(self, at: np.ndarray, begin: np.ndarray, end: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """The same for words ``begin`` to ``end`` - 1, with each of the item's first 64 distinct words counted once."""
+        order = np.argsort(begin - end)  # longest first, so that each step goes on with a shorter front part
+        widths, begin, own = (end - begin)[order], begin[order], item[order]
+        met = np.zeros(len(order), np.uint64)
+        for i in range(int(widths[0]) if len(widths) else 0):
+            n = int(np.searchsorted(-widths, -i))
+            met[:n] |= BITS[self.places[at[begin[:n] + i], own[:n]]]
+        enough = np.zeros(len(order), bool)
+        enough[order] = self.marked[own] - np.bitwise_count(met) <= self.lengths[own] - self.least[own]
+        return enough
+
 
 def _search(held, least_cosine: float, least_order: float, least_with_answer: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,13 +264,17 @@ def _search(held, least_cosine: float, least_order: float, least_with_answer: fl
                     passages, of = first + near // cosines.shape[1], items.of[near % cosines.shape[1]]
                     some = shared.enough(at, starts, docs, passages, of)
                     near, passages, of = near[some], passages[some], of[some]
-                    for doc, start, item, cosine in zip(docs[passages].tolist(), starts[passages].tolist(), of.tolist(),
-                                                        cosines.ravel()[near].tolist(), strict=True):
+                    begins = np.maximum(words.first[docs[passages]], starts[passages] - shared.lengths[of])
+                    ends = np.minimum(words.first[docs[passages] + 1], starts[passages] + 2 * STEP + shared.lengths[of])
+                    some = shared.distinct(at, begins, ends, of)
+                    near, passages, of, begins, ends = near[some], passages[some], of[some], begins[some], ends[some]
+                    for doc, start, item, cosine, low, high in zip(
+                            docs[passages].tolist(), starts[passages].tolist(), of.tolist(), cosines.ravel()[near].tolist(),
+                            begins.tolist(), ends.tolist(), strict=True):
                         if best.get((doc, item), (0,))[0] == 1:
                             continue
                         length = len(items.words[item])
-                        around = words.hashes[max(int(words.first[doc]), start - length):
-                                              min(int(words.first[doc + 1]), start + 2 * STEP + length)].tolist()
+                        around = words.hashes[low:high].tolist()
                         # Words that the item has more than once count as found here.
                         if length - len(vocabulary[item]) + len(vocabulary[item].intersection(around)) < shared.least[item]:
                             continue
