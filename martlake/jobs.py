@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .operators import rules as rule_ops
 from .session import run_folder, stage
 from .operators.lookup import sku_dim_flat as _sku_dim_flat
-from .plans import approx, day_totals, dims, facts, logs, reports, state, summaries
+from .plans import approx, attribution, day_totals, dims, facts, logs, reports, state, summaries
 from .sources import topics
 from .sources.landing import landed_records
 from .sources.tables import Inputs
@@ -162,6 +162,20 @@ def order_detail_enriched(spark, root) -> DataFrame:
     return facts.order_detail_enriched(_details(t), t.dim_store)
 
 
+def channel_sales(spark, root) -> DataFrame:
+    """Each day's orders, buyers and sales per channel of the buyer's last visit before the order."""
+    t = _in(spark, root)
+    return attribution.channel_sales(_details(t), logs.pages_valid(t.app_log.select("common", "page", "start", "ts", "seq")))
+
+
+def brand_category_day_sales(spark, root) -> DataFrame:
+    """Each day's sales per brand and top category, as the product had them when it was ordered."""
+    t = _in(spark, root)
+    history = dims.dimension_history(t.dim_store, t.dim_rules, t.db_changes)
+    looked_up = history.where(history["sink_table"].isin(attribution.SALES_TABLES))
+    return attribution.brand_category_day_sales(_details(t), stage(looked_up, "sales-dimensions"))
+
+
 def order_user_day_flags(spark, root) -> DataFrame:
     """Per user and ordering day: first order time, previous ordering day, first-day flag."""
     return summaries.order_user_day_flags(_details(_in(spark, root)))

@@ -12,7 +12,7 @@ from ..operators.cdc import ROW_CHANGE_TYPES, business_changes
 from ..operators.rules import current_dim_rules
 from ..plans.dims import apply_changes, routed_dimension_changes
 from ..plans.facts import ENRICHED_COLUMNS, order_detail_enriched
-from .io import start
+from .io import replace_batch, start
 from .revisions import line_versions
 
 LOOKED_UP = ["dim_sku_info", "dim_spu_info", "dim_base_trademark", "dim_base_category1", "dim_base_category2",
@@ -28,12 +28,6 @@ def stored_lines(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(LINES).parquet(f"{base}/lines").select(*ENRICHED_COLUMNS)
 
 
-def _replace_batch(rows: DataFrame, number: int, path: str) -> None:
-    """Store a micro-batch in a partition of its own. Running it again replaces what it wrote."""
-    (rows.withColumn("batch", F.lit(number).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
-
-
 def enriched_lines_stream(changes: DataFrame, store_path: str, rules_path: str, base: str, trigger: dict) -> StreamingQuery:
     """Append each order line once, when its order is known, to ``base``/lines.
 
@@ -60,12 +54,12 @@ def enriched_lines_stream(changes: DataFrame, store_path: str, rules_path: str,
 
     def batch(rows: DataFrame, number: int) -> None:
         rows.persist()
-        _replace_batch(rows.where("change is not null").select("change.*"), number, f"{base}/changes")
+        replace_batch(rows.where("change is not null").select("change.*"), number, f"{base}/changes")
         rules = current_dim_rules(rules_log()).where(F.col("sink_table").isin(LOOKED_UP))
         seen = spark.read.schema(schemas.DB_CHANGE).parquet(f"{base}/changes")
         store = apply_changes(spark.read.schema(schemas.DIM_STORE).parquet(store_path), rules.select("sink_table").distinct(),
                               routed_dimension_changes(seen, rules))
-        _replace_batch(order_detail_enriched(rows.where("line is not null").select("line.*"), store), number, f"{base}/lines")
+        replace_batch(order_detail_enriched(rows.where("line is not null").select("line.*"), store), number, f"{base}/lines")
         rows.unpersist()
 
     writer = lines.union(moved).writeStream.foreachBatch(batch).option("checkpointLocation", f"{base}/ck").trigger(**trigger)

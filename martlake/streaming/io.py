@@ -102,6 +102,12 @@ def run_to_files(df: DataFrame, out: str, checkpoint: str, partition_by: list[st
     return query
 
 
+def replace_batch(rows: DataFrame, number: int, path: str) -> None:
+    """Store a micro-batch in a partition of its own. Running it again replaces what it wrote."""
+    (rows.withColumn("batch", F.lit(number).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+
+
 class BatchSink:
     """Exactly-once output of ``foreachBatch`` micro-batches.
 

@@ -18,7 +18,7 @@ from ..plans.day_totals import COLUMNS as TOTAL_COLUMNS
 from ..plans.summaries import REFUND_WINDOW_COLUMNS, SKU_WINDOW_COLUMNS
 from ..sources.landing import LANDED_COLUMNS
 from ..sources.tables import read_table, table_path
-from . import day_totals, enriched, facts, revisions, summaries
+from . import day_totals, enriched, facts, lifecycle, revisions, summaries
 from . import logs as log_streams
 from .io import BatchSink, folder_stream, run_to_files, table_pattern
 
@@ -39,11 +39,13 @@ class Sources:
     ``root``; a replay can point them at other folders (path patterns).
     """
 
-    def __init__(self, spark: SparkSession, root: str, changes: str | None = None, log: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, changes: str | None = None, log: str | None = None,
+                 rules: str | None = None):
         self.spark = spark
         self.root = root
         self.changes_path = changes or table_pattern(root, "db_changes")
         self.log_path = log or table_pattern(root, "app_log")
+        self.rules_path = rules or table_pattern(root, "dim_rules")
 
     def changes(self) -> DataFrame:
         return folder_stream(self.spark, self.changes_path, schemas.DB_CHANGE)
@@ -51,6 +53,9 @@ class Sources:
     def log(self) -> DataFrame:
         return folder_stream(self.spark, self.log_path, schemas.APP_LOG)
 
+    def rules(self) -> DataFrame:
+        return folder_stream(self.spark, self.rules_path, schemas.rule_log(schemas.DIM_RULE))
+
     def store(self) -> DataFrame:
         return read_table(self.spark, self.root, "dim_store")
 
@@ -143,6 +148,18 @@ def stream_order_detail_enriched(spark, root, sources: Sources | None = None, ba
     return enriched.stored_lines(spark, base)
 
 
+def stream_dim_lifecycle(spark, root, sources: Sources | None = None, base: str | None = None,
+                         trigger: dict | None = None) -> DataFrame:
+    """Dimension tables that are created, changed and dropped as their rules change. ``base`` and ``trigger`` as above."""
+    src = _sources(spark, root, sources)
+    own = _run(spark, "stream_dim_lifecycle")
+    base = base or own
+    query = lifecycle.dimension_lifecycle_stream(src.changes(), src.rules(), src.rules_path, base, trigger or {"availableNow": True})
+    if not trigger:
+        query.awaitTermination()
+    return lifecycle.dimension_tables(src.store(), src.rules_path, base)
+
+
 def _line_versions(spark, root, sources: Sources | None, base: str | None) -> DataFrame:
     own = _run(spark, "order_line_versions")
     base = base or own
