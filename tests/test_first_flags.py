@@ -29,6 +29,18 @@ def timed(stream):
                     F.col("page.during_time").alias("during_time"), F.col("page.page_id").alias("tag")))
 
 
+def test_daily_firsts_of_many_keys_share_few_state_rows(spark, scratch):
+    def visits(day, mids, seq):
+        return [log(seq + i, (BASE_TS + day * DAY + i) * 1000, mid=f"m{m}", page=page()) for i, m in enumerate(mids)]
+
+    batches = [visits(0, [*range(60), *range(60)], 0), visits(0, range(10), 200), visits(9, range(50, 70), 300)]
+    rows, held = run(spark, scratch, batches, lambda s: firsts.daily_firsts(timed(s), F.col("mid"), buckets=4))
+    assert sum(r.is_new for r in rows) == 70
+    assert sorted(r.gap_days for r in rows if not r.is_new) == [9] * 10
+    assert len(rows) == 80
+    assert held == [4]
+
+
 def test_traffic_flags_over_micro_batches(spark, scratch):
     at = BASE_TS * 1000
     batches = [
