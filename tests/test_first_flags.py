@@ -13,6 +13,7 @@ DAY = 86400
 
 def run(spark, scratch, batches, flags):
     """Feed made-up log records in micro-batches; return the rows and the rows held by each state operator."""
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
     for i, rows in enumerate(batches):
         log_df(spark, rows).coalesce(1).write.parquet(f"{scratch}/in/{i}")
         stream = folder_stream(spark, f"{scratch}/in/*", schemas.APP_LOG, max_files_per_trigger=1)
