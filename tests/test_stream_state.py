@@ -1,9 +1,14 @@
-"""What streams keep while they run: few state stores."""
+"""What streams keep while they run: few state stores, and no more cached rows than needed."""
+
+import os
+
+import pytest
 
 from martlake import schemas, session
-from martlake.streaming import facts
+from martlake.streaming import facts, jobs
 from martlake.streaming.io import folder_stream, start
 
+from .conftest import data_dir
 from .rows import BASE_TS, change, changes_df
 
 
@@ -20,3 +25,22 @@ def test_a_join_keeps_one_store_per_partition(spark, scratch):
     query.awaitTermination()
     assert spark.read.parquet(f"{scratch}/out").count() == 1
     assert all(s["numStateStoreInstances"] == s["numShufflePartitions"] for s in query.lastProgress["stateOperators"])
+
+
+@pytest.fixture()
+def cached(spark, monkeypatch):
+    """The columns of every DataFrame that a job caches."""
+    seen, kind = [], type(spark.range(0))
+    persist = kind.persist
+
+    def noted(self, *args, **kwargs):
+        seen.append(self.columns)
+        return persist(self, *args, **kwargs)
+
+    monkeypatch.setattr(kind, "persist", noted)
+    return seen
+
+
+def test_dimension_lifecycle_caches_no_changes(spark, cached):
+    assert jobs.stream_dim_lifecycle(spark, os.path.join(data_dir(), "sf0.001")).count() > 0
+    assert not any("change" in columns for columns in cached)
