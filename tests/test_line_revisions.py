@@ -78,6 +78,18 @@ def test_an_order_left_alone_is_forgotten(spark, scratch):
     assert {row.id for row in spark.read.schema(versions.schema).parquet(f"{scratch}/out").collect()} == {"20", "21"}
 
 
+def test_many_orders_share_few_state_rows(spark, scratch):
+    jobs._run(spark, "test")
+    rows = [row for i in range(40) for row in (
+        change(2 * i, "order_info", "insert", BASE_TS, {"id": f"o{i}", "user_id": "7", "province_id": "3"}),
+        change(2 * i + 1, "order_detail", "insert", BASE_TS, {"id": f"l{i}", "order_id": f"o{i}", "sku_num": "1"}))]
+    changes_df(spark, rows).coalesce(1).write.parquet(f"{scratch}/topic")
+    versions = revisions.line_versions(jobs.Sources(spark, "", changes=f"{scratch}/topic").changes(), buckets=4)
+    query = run_to_files(versions, f"{scratch}/out", f"{scratch}/ck")
+    assert spark.read.parquet(f"{scratch}/out").select("order_id", "id", "version").distinct().count() == 40
+    assert max(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["stateOperators"]) <= 4
+
+
 def test_lines_see_dimension_changes_made_before_them(spark, scratch):
     store = [("dim_sku_info", "5", {"sku_name": "a", "tm_id": "1"}), ("dim_base_trademark", "1", {"tm_name": "old"}),
              ("dim_base_province", "3", {"name": "north"})]
