@@ -44,3 +44,19 @@ def cached(spark, monkeypatch):
 def test_dimension_lifecycle_caches_no_changes(spark, cached):
     assert jobs.stream_dim_lifecycle(spark, os.path.join(data_dir(), "sf0.001")).count() > 0
     assert not any("change" in columns for columns in cached)
+
+
+def test_log_split_holds_whole_records_on_disk_only(spark, monkeypatch):
+    levels, kind = [], type(spark.range(0))
+    persist = kind.persist
+
+    def noted(self, *args, **kwargs):
+        found = persist(self, *args, **kwargs)
+        if "displays" in self.columns:
+            levels.append(found.storageLevel)
+        return found
+
+    monkeypatch.setattr(kind, "persist", noted)
+    assert jobs.stream_traffic_log_split(spark, os.path.join(data_dir(), "sf0.001")).count() > 0
+    assert levels
+    assert not any(level.useMemory for level in levels)
