@@ -144,6 +144,8 @@ def pieces(docs: DataFrame, tokenizer: str, size: int = SIZE, id_col: str = "doc
                 edges = [0, *range((total - 1) % size + 1, total + 1, size)]
                 rows += [(doc, i, a, b - a, zlib.crc32(ids[4 * a:4 * b])) for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False))]
             yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"])
+        # An idle worker process would keep the words, and their memory, through the steps that follow.
+        coder.known.clear()
 
     spread.small_batches(docs.sparkSession)
     rows = docs.select(spread.whole_key(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))

@@ -128,5 +128,5 @@ class Encoder:
 
 @cache
 def encoder(path: str) -> Encoder:
-    """One encoder per worker process, so that later tasks know the words of earlier ones."""
+    """One encoder per worker process. Later tasks know the words of earlier ones unless these clear them."""
     return Encoder(path)

@@ -10,6 +10,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from martlake.llm import (compression_language, edit_embedding, gray_simhash, indexing_quality, latent_leaks,
                           pattern_packing, phrase_dedup, shard_packing, token_files, warc_index)
-from martlake.llm.tokens import Encoder, tokenizer_file
+from martlake.llm.tokens import Encoder, encoder, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, doc long, id string"
 rng = random.Random(4)
@@ -316,3 +317,15 @@ def test_languages_of_many_copies(spark):
 def test_documents_stay_if_no_language_is_named(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
     assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
+
+
+def test_idle_workers_keep_no_words_after_packing(spark):
+    path = tokenizer_file()
+
+    def held(batches):
+        for _ in batches:
+            yield pd.DataFrame({"words": [len(encoder(path).known)]})
+
+    docs = spark.range(64).select(F.col("id").alias("doc_id"), F.lit("some words to encode").alias("text"))
+    assert pattern_packing.pieces(docs, path).count() == 64
+    assert {row.words for row in spark.range(64).mapInPandas(held, "words long").collect()} == {0}
