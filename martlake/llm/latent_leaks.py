@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake.llm import spread
-from martlake.llm.words import MARKS, Words, chunks, column
+from martlake.llm.words import MARKS, Words, chunks, column, give_back
 
 COLUMNS = 1 << 15
 RANK = 64
 STEP = 8
 BLOCKS = 16
 ITEMS = 2000
+PASSAGES = 2048
 ANSWER = 5
 # Every word weighs at least this much: those of an item that very many documents hold are frequent because of it.
 LEAST_WEIGHT = 2.0
@@ -81,6 +82,8 @@ def summed(texts: DataFrame, add, size: int, read=_words) -> np.ndarray:
                 add(words, total)
         parts = [total[i * block:(i + 1) * block].astype("<f4").tobytes() for i in range(BLOCKS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array(parts, pa.binary())], ["block", "sums"])
+        del total, parts
+        give_back()
 
     def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[int, np.ndarray] = {}
@@ -258,8 +261,8 @@ def _search(held, least_cosine: float, least_order: float, least_with_answer: fl
                 vectors = _unit(vectors)
                 at, docs = columns(words), np.searchsorted(words.first, starts, side="right") - 1
                 best: dict[tuple[int, int], tuple] = {}
-                for first in range(0, len(starts), 8192):
-                    cosines = vectors[first:first + 8192] @ items.vectors.T
+                for first in range(0, len(starts), PASSAGES):
+                    cosines = vectors[first:first + PASSAGES] @ items.vectors.T
                     near = np.flatnonzero(cosines.ravel() >= least_cosine)
                     passages, of = first + near // cosines.shape[1], items.of[near % cosines.shape[1]]
                     some = shared.enough(at, starts, docs, passages, of)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from martlake import session
 from martlake.llm import spread
 from martlake.llm.tokens import END, encoder
+from martlake.llm.words import give_back
 
 SIZE = 2048
 TRIPLES = 6
@@ -146,6 +147,7 @@ def pieces(docs: DataFrame, tokenizer: str, size: int = SIZE, id_col: str = "doc
             yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"])
         # An idle worker process would keep the words, and their memory, through the steps that follow.
         coder.known.clear()
+        give_back()
 
     spread.small_batches(docs.sparkSession)
     rows = docs.select(spread.whole_key(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))

@@ -15,7 +15,7 @@ from martlake.llm.words import distinct_runs, ranges
 
 END = 0
 MOST_WORDS = 1_500_000
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 MARKS = frozenset(",.;:!?")
 # White space by code point. What Python counts as such includes all that tokenizers do.
 WHITE = np.zeros(0x110000, bool)

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +25,17 @@ MARKS = SPACES.copy()
 MARKS[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
 
 
-@cache
-def _powers(log_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse."""
-    size = 1 << log_size
-    both = []
-    for base in (BASE, pow(BASE, -1, 1 << 64)):
-        powers = np.full(size, base, np.uint64)
-        powers[0] = 1
-        both.append(np.cumprod(powers, dtype=np.uint64))
-    return both[0], both[1]
+_tables = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def _powers(count: int) -> list[np.ndarray]:
+    """At least ``count`` powers of the base and of its inverse. The longest tables so far serve shorter runs, too."""
+    if len(_tables[0]) < count:
+        for i, base in enumerate((BASE, pow(BASE, -1, 1 << 64))):
+            powers = np.full(1 << (count - 1).bit_length(), base, np.uint64)
+            powers[0] = 1
+            _tables[i] = np.cumprod(powers, dtype=np.uint64, out=powers)
+    return _tables
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -47,7 +47,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The hash of values[start:end] for each pair, the same wherever the run stands."""
-    powers, inverse = _powers(max(1, int(len(values)).bit_length()))
+    powers, inverse = _powers(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers[: len(values)], dtype=np.uint64, out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts])
@@ -118,5 +118,10 @@ def chunks(texts: pa.Array, gaps: np.ndarray = SPACES) -> Iterator[tuple[int, in
         begin = end
 
 
+def give_back() -> None:
+    """Return the memory that Arrow keeps for later batches. Call it when a task ends: its process may idle for long."""
+    pa.default_memory_pool().release_unused()
+
+
 def column(batch: pa.RecordBatch, name: str) -> pa.Array:
     return batch.column(batch.schema.get_field_index(name))
